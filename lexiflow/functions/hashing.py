@@ -1,0 +1,167 @@
+"""Feature hashing of token arrays into fixed-width buckets.
+
+Two bucket functions are supported, both 32-bit MurmurHash3 (x86, seed 42)
+over the UTF-8 bytes of a term:
+
+* ``"murmur3"``: the standard algorithm, the one ``ml.feature.HashingTF`` uses;
+* ``"spark"``: Spark SQL's ``hash()`` variant, where every byte after the last
+  full 4-byte block is mixed in as its own sign-extended block (the hash of
+  the RDD-based ``mllib.feature.HashingTF``).
+
+Counting happens per row inside an Arrow-batched pandas UDF that returns the
+sorted distinct buckets of a row with their counts. Exploding that result
+gives the long form ``(row key, bucket, tf)`` without any shuffle, because the
+rows of one document never leave its partition.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SEED = 42
+_C1 = np.uint32(0xCC9E2D51)
+_C2 = np.uint32(0x1B873593)
+_M5 = np.uint32(5)
+_N1 = np.uint32(0xE6546B64)
+_F1 = np.uint32(0x85EBCA6B)
+_F2 = np.uint32(0xC2B2AE35)
+
+HASH_VARIANTS = ("murmur3", "spark")
+
+
+def _rotl(x: np.ndarray, r: int) -> np.ndarray:
+    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
+
+
+def _mix_k(k: np.ndarray) -> np.ndarray:
+    k = k * _C1
+    k = _rotl(k, 15)
+    return k * _C2
+
+
+def _mix_h(h: np.ndarray, k: np.ndarray) -> np.ndarray:
+    h = h ^ _mix_k(k)
+    h = _rotl(h, 13)
+    return h * _M5 + _N1
+
+
+def _hash_equal_length(rows: np.ndarray, variant: str, seed: int) -> np.ndarray:
+    """Hash ``n`` byte strings of one length ``L`` given as an (n, L) uint8
+    matrix. Returns uint32 hashes."""
+    n, length = rows.shape
+    h = np.full(n, seed, dtype=np.uint32)
+    blocks = length // 4
+    if blocks:
+        words = np.ascontiguousarray(rows[:, : blocks * 4]).view("<u4").astype(np.uint32)
+        for b in range(blocks):
+            h = _mix_h(h, words[:, b])
+    tail = rows[:, blocks * 4 :].astype(np.uint32)
+    if tail.shape[1]:
+        if variant == "spark":
+            for i in range(tail.shape[1]):
+                signed = rows[:, blocks * 4 + i].astype(np.int8).astype(np.int32)
+                h = _mix_h(h, signed.astype(np.uint32))
+        else:
+            k = np.zeros(n, dtype=np.uint32)
+            for i in range(tail.shape[1]):
+                k = k | (tail[:, i] << np.uint32(8 * i))
+            h = h ^ _mix_k(k)
+    h = h ^ np.uint32(length)
+    h = h ^ (h >> np.uint32(16))
+    h = h * _F1
+    h = h ^ (h >> np.uint32(13))
+    h = h * _F2
+    return h ^ (h >> np.uint32(16))
+
+
+def murmur3_32(terms, variant: str = "murmur3", seed: int = SEED) -> np.ndarray:
+    """Signed 32-bit hashes of a sequence of strings (vectorised by length)."""
+    if variant not in HASH_VARIANTS:
+        raise ValueError(f"unknown hash variant {variant!r}")
+    encoded = [t.encode("utf-8") for t in terms]
+    out = np.zeros(len(encoded), dtype=np.uint32)
+    lengths = np.fromiter((len(b) for b in encoded), dtype=np.int64, count=len(encoded))
+    for length in np.unique(lengths):
+        idx = np.nonzero(lengths == length)[0]
+        if length == 0:
+            rows = np.zeros((len(idx), 0), dtype=np.uint8)
+        else:
+            rows = np.frombuffer(b"".join(encoded[i] for i in idx), dtype=np.uint8)
+            rows = rows.reshape(len(idx), int(length))
+        out[idx] = _hash_equal_length(rows, variant, seed)
+    return out.view(np.int32)
+
+
+def buckets_of(terms, width: int, variant: str = "murmur3") -> np.ndarray:
+    """Non-negative remainder of each term's hash modulo ``width``."""
+    return np.mod(murmur3_32(terms, variant).astype(np.int64), width).astype(np.int32)
+
+
+COUNTS_TYPE = T.StructType(
+    [
+        T.StructField("buckets", T.ArrayType(T.IntegerType(), False)),
+        T.StructField("counts", T.ArrayType(T.LongType(), False)),
+    ]
+)
+
+
+def _counts_udf(variant: str):
+    @F.pandas_udf(COUNTS_TYPE)
+    def hashed_counts(tokens: pd.Series, width: pd.Series) -> pd.DataFrame:
+        n = len(tokens)
+        buckets_out = [None] * n
+        counts_out = [None] * n
+        # Hash every distinct term of the batch once, then count per row.
+        flat, owners = [], []
+        for i, arr in enumerate(tokens):
+            if arr is None:
+                continue
+            flat.extend(arr)
+            owners.extend([i] * len(arr))
+        w = int(width.iloc[0]) if n else 1
+        if flat:
+            codes, uniques = pd.factorize(pd.Series(flat, dtype=object), sort=False)
+            unique_buckets = buckets_of(list(uniques), w, variant)
+            per_token = unique_buckets[codes].astype(np.int64)
+            owner = np.asarray(owners, dtype=np.int64)
+            key = owner * w + per_token
+            keys, counts = np.unique(key, return_counts=True)
+            row_of = keys // w
+            bucket_of = (keys % w).astype(np.int32)
+            bounds = np.searchsorted(row_of, np.arange(n + 1))
+            for i in range(n):
+                lo, hi = bounds[i], bounds[i + 1]
+                buckets_out[i] = bucket_of[lo:hi].tolist()
+                counts_out[i] = counts[lo:hi].tolist()
+        for i, arr in enumerate(tokens):
+            if arr is None:
+                buckets_out[i] = None
+                counts_out[i] = None
+            elif buckets_out[i] is None:
+                buckets_out[i] = []
+                counts_out[i] = []
+        return pd.DataFrame({"buckets": buckets_out, "counts": counts_out})
+
+    return hashed_counts
+
+
+_UDFS = {v: _counts_udf(v) for v in HASH_VARIANTS}
+
+
+def hashed_counts(tokens: Column, width: int, variant: str = "murmur3") -> Column:
+    """``struct<buckets: array<int>, counts: array<bigint>>`` holding the
+    distinct buckets of a token array in ascending order with their counts."""
+    if width < 1:
+        raise ValueError("width must be positive")
+    if variant not in HASH_VARIANTS:
+        raise ValueError(f"unknown hash variant {variant!r}")
+    return _UDFS[variant](tokens, F.lit(int(width)))
+
+
+def spark_bucket(term: Column, width: int) -> Column:
+    """Bucket of one term by Spark SQL's native ``hash()``, computed in the JVM."""
+    return F.pmod(F.hash(term), F.lit(int(width)))

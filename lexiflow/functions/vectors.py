@@ -1,0 +1,19 @@
+"""Building MLlib vectors from arrays.
+
+Dense vectors come from Spark's own ``array_to_vector``. Spark has no native
+constructor for sparse vectors, so a one-line row UDF builds them from a
+document's sorted (index, value) arrays; it runs once per document, not per
+token.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.sql import functions as F
+
+
+@F.udf(VectorUDT())
+def sparse_vector(size, indices, values):
+    if indices is None:
+        return SparseVector(int(size), [], [])
+    return SparseVector(int(size), list(indices), list(values))
