@@ -20,8 +20,9 @@ from lexiflow.operators.combine import attach_totals
 
 def distinct_terms(documents: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's distinct raw terms: punctuation deleted, case kept,
-    split at single spaces, empty pieces dropped. Columns: key, terms, n_terms."""
-    terms = F.array_distinct(non_empty_space_pieces(normalise(F.col(text_col), lower=False)))
+    split at single spaces, empty pieces dropped, in sorted order. Columns:
+    key, terms, n_terms."""
+    terms = F.array_sort(F.array_distinct(non_empty_space_pieces(normalise(F.col(text_col), lower=False))))
     return documents.select(key, terms.alias("terms")).withColumn(
         "n_terms", F.size("terms").cast("long")
     )

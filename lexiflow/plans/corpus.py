@@ -254,3 +254,102 @@ def prepared_corpus_upsert(
     corpus.merge(before)
     corpus.merge(after)
     return corpus.documents()
+
+
+# --- SQL statements of the same results, for checking with another engine ---
+
+_NOT_KEPT = r"'[^\p{L}'' ]|[\x{10000}-\x{10FFFF}]'"
+
+_CURRENT = """
+current AS (
+  SELECT r.doc_id, r.path, r.movie_id, r.body, r.modified_at, r.listed_at,
+         c.n_versions, c.n_rows, string_split(r.path, '/') AS parts
+  FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY modified_at DESC) AS rn
+        FROM review_files) r
+  JOIN (SELECT doc_id, count(DISTINCT modified_at) AS n_versions, count(*) AS n_rows
+        FROM review_files GROUP BY doc_id) c ON r.doc_id = c.doc_id
+  WHERE r.rn = 1),
+docs AS (
+  SELECT doc_id, parts[2] AS class_dir, parts[3] AS file_name, body AS text,
+         CASE WHEN strpos(parts[1] || '/' || parts[2], 'pos') > 0 THEN 1.0 ELSE 0.0 END AS label
+  FROM current
+  WHERE len(parts) = 3 AND parts[1] = 'train' AND body IS NOT NULL)"""
+
+_TERMS = _CURRENT + f""",
+terms AS (
+  SELECT doc_id,
+         list_sort(list_distinct(list_filter(
+           string_split(regexp_replace(text, {_NOT_KEPT}, '', 'g'), ' '),
+           lambda x: x <> ''))) AS terms
+  FROM docs),
+df AS (
+  SELECT term, count(*) AS df FROM (SELECT unnest(terms) AS term FROM terms) GROUP BY term)"""
+
+CORPUS_TREE_SCAN_SQL = "WITH" + _CURRENT + "\nSELECT doc_id, class_dir, file_name, text FROM docs"
+
+CORPUS_TREE_REJECTS_SQL = "WITH" + _CURRENT + """
+SELECT doc_id, path, CASE WHEN len(parts) <> 3 THEN 'misplaced' ELSE 'unreadable' END AS reason
+FROM current
+WHERE starts_with(path, 'train/') AND (len(parts) <> 3 OR body IS NULL)"""
+
+CURRENT_FILE_VERSIONS_SQL = "WITH" + _CURRENT + """
+SELECT doc_id, path, movie_id, body, modified_at, listed_at, n_versions, n_rows FROM current"""
+
+LABEL_FROM_FOLDER_SQL = "WITH" + _CURRENT + """
+SELECT doc_id, parts[1] AS root, parts[2] AS class_dir,
+       CASE WHEN strpos(parts[1] || '/' || parts[2], 'pos') > 0 THEN 1.0 ELSE 0.0 END AS label
+FROM current WHERE len(parts) = 3"""
+
+DOCUMENT_COUNTS_BY_CLASS_SQL = "WITH" + _CURRENT + """
+SELECT class_dir,
+       CASE WHEN class_dir IS NULL THEN NULL
+            WHEN strpos('train/' || class_dir, 'pos') > 0 THEN 1.0 ELSE 0.0 END AS label,
+       count(*) AS n_documents
+FROM docs GROUP BY ROLLUP (class_dir)"""
+
+STOP_LIST_SCAN_SQL = r"""
+SELECT word, min(entry_no) AS first_entry_no, count(*) AS n_entries,
+       (word <> '' AND regexp_full_match(word, '[\p{L}'']+') AND lower(word) = word) AS matchable
+FROM stop_words GROUP BY word"""
+
+NORMALISE_TEXT_SQL = "WITH" + _CURRENT + f"""
+SELECT doc_id, regexp_replace(lower(text), {_NOT_KEPT}, '', 'g') AS normalised FROM docs"""
+
+ALPHABETIC_TOKENS_SQL = "WITH" + _CURRENT + """
+SELECT doc_id, regexp_extract_all(lower(text), '[a-z]{2,}') AS tokens FROM docs"""
+
+REMOVE_STOP_WORDS_SQL = "WITH" + _CURRENT + f""",
+norm AS (
+  SELECT doc_id, regexp_replace(lower(text), {_NOT_KEPT}, '', 'g') AS t FROM docs),
+words AS (
+  SELECT doc_id,
+         CASE WHEN t = '' THEN ['']
+              WHEN regexp_full_match(t, ' +') THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(t, ' +$', ''), ' ') END AS w
+  FROM norm),
+sw AS (SELECT list(word) AS stop FROM stop_words)
+SELECT doc_id, list_filter(w, lambda x: NOT list_contains(sw.stop, x)) AS tokens
+FROM words, sw"""
+
+DISTINCT_TERMS_PER_DOCUMENT_SQL = "WITH" + _TERMS + """
+SELECT doc_id, terms, len(terms) AS n_terms FROM terms"""
+
+DOCUMENT_FREQUENCY_SQL = "WITH" + _TERMS + "\nSELECT term, df FROM df"
+
+OUT_OF_BAND_TERMS_SQL = "WITH" + _TERMS + """
+SELECT term, df, CASE WHEN df < 2 THEN 'rare' ELSE 'common' END AS side
+FROM df WHERE df < 2 OR df > 23000"""
+
+VOCABULARY_BAND_REPORT_SQL = "WITH" + _CURRENT + f""",
+lines AS (
+  SELECT unnest(regexp_split_to_array(text, '\\r\\n|\\r|\\n')) AS line FROM docs),
+per_line AS (
+  SELECT list_distinct(list_filter(
+           string_split(regexp_replace(line, {_NOT_KEPT}, '', 'g'), ' '),
+           lambda x: x <> '')) AS terms
+  FROM lines),
+df AS (
+  SELECT term, count(*) AS df FROM (SELECT unnest(terms) AS term FROM per_line) GROUP BY term)
+SELECT (SELECT count(*) FROM docs) AS n_documents, count(*) AS n_terms,
+       count(*) FILTER (WHERE df < 2 OR df > 23000) AS n_out_of_band
+FROM df"""

@@ -435,3 +435,69 @@ def word2vec_logistic_experiment(spark: SparkSession, data_dir: str) -> DataFram
         F.avg((F.col("label") == F.col("_major")).cast("double")).alias("majority_accuracy"),
     )
     return stats.select(F.col("n_train").cast("long"), "n_test", "accuracy", "majority_accuracy")
+
+
+# --- SQL statements of the same results, for checking with another engine ---
+
+_VALID = r"""
+fields AS (
+  SELECT *, string_split(line, ',') AS f FROM csv_lines),
+judged AS (
+  SELECT *,
+         replace(f[1], '"', '') AS comments,
+         regexp_replace(f[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS lab
+  FROM fields),
+reasoned AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(line, '[\x00-\x20]*') THEN 'blank'
+              WHEN strpos(line, ',') = 0 THEN 'no_label'
+              WHEN lab IS NULL
+                   OR NOT regexp_full_match(lab, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+                   OR TRY_CAST(lab AS DOUBLE) NOT IN (0, 1) THEN 'bad_label' END AS reason
+  FROM judged),
+valid AS (
+  SELECT line_id, file_name, line_no, comments, TRY_CAST(lab AS DOUBLE) AS label
+  FROM reasoned WHERE reason IS NULL)"""
+
+_TOKENS = _VALID + r""",
+toks AS (
+  SELECT line_id,
+         CASE WHEN comments = '' THEN ['']
+              WHEN regexp_full_match(comments, '[ \t\n\x0B\f\r]+') THEN []::VARCHAR[]
+              ELSE regexp_split_to_array(regexp_replace(lower(comments), '[ \t\n\x0B\f\r]+$', ''),
+                                         '[ \t\n\x0B\f\r]') END AS tokens,
+         CASE WHEN comments = '' THEN ['']
+              WHEN regexp_full_match(comments, ' +') THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(comments, ' +$', ''), ' ') END AS case_tokens
+  FROM valid)"""
+
+_PIECES = _VALID + """,
+pieces AS (
+  SELECT line_id, unnest(string_split(comments, ' ')) AS term FROM valid)"""
+
+LABELLED_CSV_SCAN_SQL = "WITH" + _VALID + "\nSELECT * FROM valid"
+
+LABELLED_CSV_REJECTS_SQL = "WITH" + _VALID + """
+SELECT line_id, file_name, line_no, line, reason FROM reasoned WHERE reason IS NOT NULL"""
+
+WHITESPACE_TOKENS_SQL = "WITH" + _TOKENS + "\nSELECT * FROM toks"
+
+WORD_NGRAMS_SQL = "WITH" + _TOKENS + """
+SELECT line_id,
+       list_transform(range(1, len(tokens)), lambda i: array_to_string(tokens[i:i + 1], ' ')) AS ngrams
+FROM toks"""
+
+TERM_COUNTS_SQL = "WITH" + _PIECES + """
+SELECT term, count(*) AS n, count(DISTINCT line_id) AS n_lines
+FROM pieces WHERE term <> '' GROUP BY term"""
+
+VOCABULARY_SIZE_SQL = "WITH" + _PIECES + """
+SELECT (SELECT count(*) FROM valid) AS n_lines,
+       count(*) AS n_tokens, count(DISTINCT term) AS n_terms
+FROM pieces WHERE term <> ''"""
+
+WEIGHTED_RANDOM_SPLIT_SQL = "WITH" + _VALID + """
+SELECT line_id,
+       CASE WHEN ('0x' || substr(md5('42:' || CAST(line_id AS VARCHAR)), 1, 8))::UBIGINT
+                 / 4294967296.0 < 0.7 THEN 0 ELSE 1 END AS part
+FROM valid"""

@@ -39,3 +39,96 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binned_roc_area(spark: SparkSession, data_dir: str, max_points: int = 1000) -> DataFrame:
     return ev.binned_roc_area(_counts(spark, data_dir), max_points=max_points)
+
+
+# --- SQL statements of the same results, for checking with another engine ---
+
+_LATEST = """
+latest AS (
+  SELECT r.run_id, r.doc_id, r.label, r.score, r.prediction, r.scored_at, c.n_scorings
+  FROM (SELECT *, row_number() OVER (PARTITION BY run_id, doc_id ORDER BY scored_at DESC) AS rn
+        FROM review_scores) r
+  JOIN (SELECT run_id, doc_id, count(DISTINCT scored_at) AS n_scorings
+        FROM review_scores GROUP BY run_id, doc_id) c
+    ON r.run_id = c.run_id AND r.doc_id = c.doc_id
+  WHERE r.rn = 1)"""
+
+_COUNTS = _LATEST + """,
+counts AS (
+  SELECT run_id, score,
+         count(*) FILTER (WHERE label = 1) AS pos,
+         count(*) FILTER (WHERE label = 0) AS neg
+  FROM latest
+  WHERE label IS NOT NULL AND score IS NOT NULL AND NOT isnan(score)
+  GROUP BY run_id, score)"""
+
+_F1 = _COUNTS + """,
+cum AS (
+  SELECT run_id, score, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+         sum(pos) OVER (PARTITION BY run_id) AS p
+  FROM counts
+  WINDOW w AS (PARTITION BY run_id ORDER BY score DESC
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+f1 AS (
+  SELECT run_id, score AS threshold,
+         CASE WHEN tp + fp + p > 0 THEN 2.0 * tp / (tp + fp + p) ELSE 0.0 END AS f1
+  FROM cum)"""
+
+LATEST_SCORES_SQL = "WITH" + _LATEST + "\nSELECT * FROM latest"
+
+ACCURACY_BY_RUN_SQL = "WITH" + _LATEST + """
+SELECT run_id, count(*) AS n_rows,
+       count(*) FILTER (WHERE prediction = label) AS n_correct,
+       count(*) FILTER (WHERE prediction = label) / count(*) AS accuracy
+FROM latest
+WHERE label IS NOT NULL AND prediction IS NOT NULL
+GROUP BY run_id"""
+
+MAJORITY_BASELINE_SQL = "WITH" + _LATEST + """,
+rates AS (
+  SELECT run_id, count(*) AS n_rows,
+         avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS positive_rate
+  FROM latest WHERE label IS NOT NULL GROUP BY run_id)
+SELECT run_id, n_rows, positive_rate,
+       CASE WHEN positive_rate > 0.5 THEN 1.0 ELSE 0.0 END AS majority_label,
+       greatest(positive_rate, 1 - positive_rate) AS majority_accuracy
+FROM rates"""
+
+ROC_AREA_BY_RUN_SQL = "WITH" + _COUNTS + """,
+cum AS (
+  SELECT *, coalesce(sum(neg) OVER (PARTITION BY run_id ORDER BY score
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+  FROM counts)
+SELECT run_id, CAST(sum(pos + neg) AS BIGINT) AS n_rows, CAST(sum(pos) AS BIGINT) AS n_positive,
+       CASE WHEN sum(pos) = 0 THEN 0.0 WHEN sum(neg) = 0 THEN 1.0
+            ELSE CAST(sum(pos * (below + neg / 2.0)) AS DOUBLE)
+                 / (CAST(sum(pos) AS DOUBLE) * CAST(sum(neg) AS DOUBLE)) END AS roc_area
+FROM cum GROUP BY run_id"""
+
+F1_BY_THRESHOLD_SQL = "WITH" + _F1 + "\nSELECT * FROM f1"
+
+BEST_F1_THRESHOLD_SQL = "WITH" + _F1 + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, threshold DESC) AS rn,
+         count(*) OVER (PARTITION BY run_id) AS n_thresholds
+  FROM f1)
+SELECT run_id, threshold, f1, n_thresholds FROM ranked WHERE rn = 1"""
+
+BINNED_ROC_AREA_SQL = "WITH" + _COUNTS + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY score DESC) AS rk,
+         count(*) OVER (PARTITION BY run_id) AS ns
+  FROM counts),
+chunks AS (
+  SELECT run_id, (rk - 1) // CAST(ceil(ns / 1000.0) AS BIGINT) AS chunk,
+         sum(pos) AS pos, sum(neg) AS neg
+  FROM ranked GROUP BY run_id, chunk),
+cum AS (
+  SELECT *, coalesce(sum(pos) OVER (PARTITION BY run_id ORDER BY chunk
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS above
+  FROM chunks)
+SELECT run_id, CAST(sum(pos + neg) AS BIGINT) AS n_rows,
+       CASE WHEN sum(pos) = 0 THEN 0.0 WHEN sum(neg) = 0 THEN 1.0
+            ELSE CAST(sum(neg * (above + pos / 2.0)) AS DOUBLE)
+                 / (CAST(sum(pos) AS DOUBLE) * CAST(sum(neg) AS DOUBLE)) END AS roc_area_estimate
+FROM cum GROUP BY run_id"""
