@@ -1,0 +1,118 @@
+"""A direct, loop-based Porter stemmer used only to check the column version.
+
+It follows the published algorithm step by step with the same variations:
+words of up to two letters are kept, step 2 maps bli to ble and logi to log,
+and the first suffix that matches ends a rule list.
+"""
+
+
+def _cons(w, i):
+    c = w[i]
+    if c in "aeiou":
+        return False
+    if c == "y":
+        return i == 0 or not _cons(w, i - 1)
+    return True
+
+
+def _m(stem):
+    n, i, L = 0, 0, len(stem)
+    while i < L and _cons(stem, i):
+        i += 1
+    while i < L:
+        while i < L and not _cons(stem, i):
+            i += 1
+        if i >= L:
+            break
+        n += 1
+        while i < L and _cons(stem, i):
+            i += 1
+    return n
+
+
+def _vowel_in(stem):
+    return any(not _cons(stem, i) for i in range(len(stem)))
+
+
+def _double(w):
+    return len(w) >= 2 and w[-1] == w[-2] and _cons(w, len(w) - 1)
+
+
+def _cvc(w):
+    L = len(w)
+    if L < 3:
+        return False
+    if not _cons(w, L - 1) or _cons(w, L - 2) or not _cons(w, L - 3):
+        return False
+    return w[-1] not in "wxy"
+
+
+def _rules(w, rules, min_m):
+    for suf, rep in rules:
+        if w.endswith(suf):
+            stem = w[: len(w) - len(suf)]
+            return stem + rep if _m(stem) > min_m else w
+    return w
+
+
+STEP2 = [("ational", "ate"), ("tional", "tion"), ("enci", "ence"), ("anci", "ance"), ("izer", "ize"),
+         ("bli", "ble"), ("alli", "al"), ("entli", "ent"), ("eli", "e"), ("ousli", "ous"),
+         ("ization", "ize"), ("ation", "ate"), ("ator", "ate"), ("alism", "al"), ("iveness", "ive"),
+         ("fulness", "ful"), ("ousness", "ous"), ("aliti", "al"), ("iviti", "ive"), ("biliti", "ble"),
+         ("logi", "log")]
+STEP3 = [("icate", "ic"), ("ative", ""), ("alize", "al"), ("iciti", "ic"), ("ical", "ic"), ("ful", ""),
+         ("ness", "")]
+STEP4 = ["al", "ance", "ence", "er", "ic", "able", "ible", "ant", "ement", "ment", "ent", "ion", "ou",
+         "ism", "ate", "iti", "ous", "ive", "ize"]
+
+
+def stem(word):
+    if len(word) <= 2:
+        return word
+    w = word
+    if w.endswith("sses"):
+        w = w[:-2]
+    elif w.endswith("ies"):
+        w = w[:-2]
+    elif w.endswith("ss"):
+        pass
+    elif w.endswith("s"):
+        w = w[:-1]
+    if w.endswith("eed"):
+        if _m(w[:-3]) > 0:
+            w = w[:-1]
+    else:
+        cut = None
+        if w.endswith("ed") and _vowel_in(w[:-2]):
+            cut = w[:-2]
+        elif w.endswith("ing") and _vowel_in(w[:-3]):
+            cut = w[:-3]
+        if cut is not None:
+            w = cut
+            if w.endswith(("at", "bl", "iz")):
+                w += "e"
+            elif _double(w):
+                if w[-1] not in "lsz":
+                    w = w[:-1]
+            elif _m(w) == 1 and _cvc(w):
+                w += "e"
+    if w.endswith("y") and _vowel_in(w[:-1]):
+        w = w[:-1] + "i"
+    w = _rules(w, STEP2, 0)
+    w = _rules(w, STEP3, 0)
+    for suf in STEP4:
+        if suf == "ion":
+            if w.endswith(("sion", "tion")):
+                w = w[:-3] if _m(w[:-3]) > 1 else w
+                break
+            continue
+        if w.endswith(suf):
+            w = w[: len(w) - len(suf)] if _m(w[: len(w) - len(suf)]) > 1 else w
+            break
+    if w.endswith("e"):
+        a = _m(w[:-1])
+        if a > 1 or (a == 1 and not _cvc(w[:-1])):
+            w = w[:-1]
+    if w.endswith("ll") and _m(w) > 1:
+        w = w[:-1]
+    return w
