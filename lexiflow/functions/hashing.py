@@ -159,6 +159,9 @@ def hashed_counts(tokens: Column, width: int, variant: str = "murmur3") -> Colum
         raise ValueError("width must be positive")
     if variant not in HASH_VARIANTS:
         raise ValueError(f"unknown hash variant {variant!r}")
+    from lexiflow.session import ship_package
+
+    ship_package()
     return _UDFS[variant](tokens, F.lit(int(width)))
 
 

@@ -126,7 +126,9 @@ def to_sparse_vectors(long_weights: DataFrame, key: str, width: int, weight_col:
     column ``features`` (one shuffle by document). Documents without rows do
     not appear; join them back with :func:`empty_vector` if needed."""
     from lexiflow.functions.vectors import sparse_vector
+    from lexiflow.session import ship_package
 
+    ship_package(long_weights.sparkSession)
     grouped = long_weights.groupBy(key, *extra).agg(
         F.array_sort(F.collect_list(F.struct("bucket", weight_col))).alias("_e")
     )

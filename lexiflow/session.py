@@ -84,3 +84,45 @@ def claim_output(spark: SparkSession, path: str) -> str:
         )
     _OWNED.add(path)
     return "overwrite"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Functions that run Python inside tasks (pandas UDFs, stateful streaming
+    functions) call this first. Once per SparkContext the package is zipped
+    into a fresh folder below ``spark.checkpoint.dir`` (shared storage,
+    written through the Hadoop file system API) and added with
+    ``addPyFile``, so executors on any machine load the same code as the
+    driver.
+    """
+    import io
+    import os
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    context_id = spark.sparkContext.applicationId
+    if context_id in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{fresh_folder(spark, 'package')}/lexiflow.zip"
+    fs, jpath = _fs_and_path(spark, target)
+    out = fs.create(jpath, False)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(fs.makeQualified(jpath).toString())
+    _SHIPPED.add(context_id)
