@@ -18,7 +18,7 @@ from lexiflow.functions.porter import stem_tokens
 from lexiflow.functions.text import alphabetic_tokens, normalise, space_tokens
 from lexiflow.operators import vocabulary as vocab
 from lexiflow.operators.cleaning import _remove_stop_words, clean_documents
-from lexiflow.session import fresh_folder, read_table, spread
+from lexiflow.session import fresh_folder, materialize, read_table
 from lexiflow.sources import labelled_csv, review_tree
 from lexiflow.sources.stop_list import stop_list_scan
 
@@ -38,14 +38,17 @@ def current_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, data_dir: str, root: str = "train") -> DataFrame:
-    """Documents of the tree under ``root``, spread over the cluster for the
-    text work that follows."""
-    return spread(review_tree.tree_documents(current_files(spark, data_dir), root), "doc_id")
+    """Documents of the tree under ``root`` (already hash-partitioned by
+    doc_id by the current-version aggregation)."""
+    return review_tree.tree_documents(current_files(spark, data_dir), root)
 
 
-def cleaned(spark: SparkSession, data_dir: str, root: str = "train") -> DataFrame:
-    """Cleaned documents with class_dir, label and comments."""
-    return clean_documents(documents(spark, data_dir, root), stop_words(spark, data_dir))
+def cleaned(spark: SparkSession, data_dir: str, root: str = "train", reuse: bool = False) -> DataFrame:
+    """Cleaned documents with class_dir, label and comments. With ``reuse``
+    the cleaned corpus is written once to the checkpoint folder, for jobs
+    that read it in several branches."""
+    out = clean_documents(documents(spark, data_dir, root), stop_words(spark, data_dir))
+    return materialize(out) if reuse else out
 
 
 # --- the tree ------------------------------------------------------------
@@ -159,15 +162,15 @@ def vocabulary_band_report(spark: SparkSession, data_dir: str, root: str = "trai
 
 
 def corpus_profile(spark: SparkSession, data_dir: str, root: str = "train") -> DataFrame:
-    return vocab.corpus_profile(cleaned(spark, data_dir, root))
+    return vocab.corpus_profile(cleaned(spark, data_dir, root, reuse=True))
 
 
 def prune_out_of_band_terms(spark: SparkSession, data_dir: str, root: str = "train", min_df: int = 2, max_df: int = 23000) -> DataFrame:
-    return vocab.prune_out_of_band(cleaned(spark, data_dir, root), min_df, max_df)
+    return vocab.prune_out_of_band(cleaned(spark, data_dir, root, reuse=True), min_df, max_df)
 
 
 def approx_document_frequency(spark: SparkSession, data_dir: str, root: str = "train", share: float = 0.01) -> DataFrame:
-    return vocab.frequent_stems(cleaned(spark, data_dir, root), share)
+    return vocab.frequent_stems(cleaned(spark, data_dir, root, reuse=True), share)
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str, root: str = "train") -> DataFrame:
@@ -202,7 +205,7 @@ def build_labelled_corpus(spark: SparkSession, data_dir: str, root: str = "train
     folders, label from the folder, clean and stem with the stop list, write
     one quoted-text CSV line per document to ``output`` and log the document
     counts per class folder. Returns doc_id, comments, label, line."""
-    rows = labelled_lines(spark, data_dir, root).persist()
+    rows = materialize(labelled_lines(spark, data_dir, root))
     labelled_csv.write_lines(rows, output or fresh_folder(spark, "labelled-corpus"))
     for r in document_counts_by_class(spark, data_dir, root).collect():
         log.info("documents in %s: %d", r.class_dir or "all classes", r.n_documents)
@@ -214,7 +217,7 @@ def labelled_csv_roundtrip(spark: SparkSession, data_dir: str, root: str = "trai
     scan and compare: one row per distinct (comments, label) with n_written
     and n_read. Raises if any line read back is rejected."""
     folder = fresh_folder(spark, "roundtrip")
-    rows = labelled_lines(spark, data_dir, root)
+    rows = materialize(labelled_lines(spark, data_dir, root))
     labelled_csv.write_lines(rows, folder)
     back = labelled_csv.parse_lines(labelled_csv.read_lines(spark, folder))
     rejected = back.where(F.col("reason").isNotNull()).limit(1).count()

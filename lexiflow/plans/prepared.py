@@ -46,7 +46,7 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """line_id, file_name, line_no, comments, label of every valid line."""
-    return spread(labelled_csv.labelled_rows(raw_lines(spark, data_dir)), "line_id")
+    return labelled_csv.labelled_rows(spread(raw_lines(spark, data_dir), "line_id"))
 
 
 def lines_from_files(spark: SparkSession, path: str) -> DataFrame:

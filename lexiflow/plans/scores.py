@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexiflow.operators import evaluation as ev
-from lexiflow.session import read_table
+from lexiflow.session import materialize, read_table
 
 
 def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,9 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.score_counts(ev.scored_rows(latest_scores(spark, data_dir)))
+    """Positive and negative counts per run and distinct score, written once
+    because the ranking metrics read them in several branches."""
+    return materialize(ev.score_counts(ev.scored_rows(latest_scores(spark, data_dir))))
 
 
 def roc_area_by_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` when it has fewer partitions than the
-    cluster has task slots.
+    """Hash-partition a freshly read table on ``keys`` when its scan has
+    fewer splits than the cluster has task slots.
 
     Large inputs arrive in many file splits and are left alone; a small table
     stored as a single row group would otherwise push all of its text work
-    through one task.
+    through one task. Use it on scans only: counting the partitions of a plan
+    that shuffles would run that shuffle.
     """
     spark = df.sparkSession
     slots = spark.sparkContext.defaultParallelism
@@ -27,6 +28,15 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(slots, *keys) if keys else df.repartition(slots)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the reliable checkpoint folder and return a
+    DataFrame reading it, for a result that feeds several branches of a job.
+
+    Later stages read the written copy instead of recomputing its lineage,
+    and a lost executor costs a re-read, not a recomputation."""
+    return df.checkpoint(eager=True)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
