@@ -16,6 +16,7 @@ from lexiflow.functions.porter import stem
 from lexiflow.functions.text import alphabetic_tokens, non_empty_space_pieces, normalise
 from lexiflow.operators.cleaning import comment_stems
 from lexiflow.operators.combine import attach_totals
+from lexiflow.operators.skew import semi_join_split_hot
 
 
 def distinct_terms(documents: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -134,20 +135,24 @@ def prune_out_of_band(cleaned: DataFrame, min_df: int = 2, max_df: int = 23000,
     frequency is outside ``[min_df, max_df]``; no document is dropped.
 
     The in-band test needs each stem's frequency, so stems are exploded with
-    their position, joined to the frequency table on the stem (adaptive
-    execution splits the partitions of very common stems) and regrouped by
-    document in their original order.
+    their position, matched against the in-band stems and regrouped by
+    document in their original order. Very common stems are matched by a
+    broadcast join so their rows never converge on one task (see
+    :func:`~lexiflow.operators.skew.semi_join_split_hot`).
     """
     stems = comment_stems(F.col("comments"))
-    freq = (
-        cleaned.select(F.explode(F.array_distinct(stems)).alias("stem"))
+    tagged = F.concat(
+        F.transform(stems, lambda t: F.struct(t.alias("stem"), F.lit(1).alias("o"), F.lit(0).alias("h"))),
+        F.transform(F.array_distinct(stems), lambda t: F.struct(t.alias("stem"), F.lit(0).alias("o"), F.lit(1).alias("h"))),
+    )
+    stats = (
+        cleaned.select(F.inline(tagged))
         .groupBy("stem")
-        .agg(F.count(F.lit(1)).alias("df"))
-        .where(F.col("df").between(min_df, max_df))
-        .select("stem")
+        .agg(F.sum("o").alias("n"), F.sum("h").alias("df"))
+        .select("stem", "n", F.col("df").between(min_df, max_df).alias("wanted"))
     )
     exploded = cleaned.select(key, F.posexplode(stems).alias("pos", "stem"))
-    kept = exploded.join(freq, "stem", "left_semi")
+    kept = semi_join_split_hot(exploded, stats, "stem")
     regrouped = kept.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "stem"))).alias("_k"))
     return (
         cleaned.join(regrouped, key, "left")

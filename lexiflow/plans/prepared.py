@@ -8,7 +8,6 @@ and report metrics on the test side.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -33,8 +32,6 @@ from lexiflow.operators.features import (
 from lexiflow.session import fresh_folder, read_table, spread
 from lexiflow.sources import labelled_csv
 
-log = logging.getLogger(__name__)
-
 NARROW_WIDTH = 3000
 WIDE_WIDTH = 1 << 18
 SVM_WIDTH = 1 << 20
@@ -232,8 +229,8 @@ def naive_bayes_model(spark: SparkSession, data_dir: str, width: int = NARROW_WI
 
 def evaluate_split(fs: FeatureSet, show: int = 20) -> DataFrame:
     """Fit Naive Bayes on the train side of a split feature set and report
-    n_train, n_test, accuracy and majority_accuracy on the test side. Logs
-    the first ``show`` test predictions. Raises on a one-class train side or
+    n_train, n_test, accuracy and majority_accuracy on the test side. Shows
+    the first ``show`` test predictions (smallest keys first). Raises on a one-class train side or
     an empty test side."""
     key = fs.key
     docs = fs.documents.persist(StorageLevel.MEMORY_AND_DISK)
@@ -241,11 +238,10 @@ def evaluate_split(fs: FeatureSet, show: int = 20) -> DataFrame:
     test_docs = docs.where(F.col("split") == "test")
     model = nb.fit(train_docs, fs.features.where(F.col("split") == "train"), fs.width)
     predicted = nb.predict(model, test_docs, fs.features.where(F.col("split") == "test"), key)
-    preview = predicted.orderBy(key).limit(show).collect()
-    if not preview:
+    preview = predicted.orderBy(key).limit(show).persist()
+    if preview.count() == 0:
         raise ValueError("the test side is empty")
-    for r in preview:
-        log.info("%s=%s label=%s prediction=%s probability=%.4f", key, r[key], r.label, r.prediction, r.probability)
+    preview.show(show, truncate=False)
     train_counts = train_docs.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     majority = train_counts.agg(
         F.max(F.struct(F.col("n"), -F.col("label"))).alias("_m"), F.sum("n").alias("n_train")

@@ -142,3 +142,20 @@ def test_query_outputs_on_real_tables(spark, data_root):
     exact = vocab.document_frequency_of_stems(corpus.cleaned(spark, data_dir)).count()
     assert abs(approx.review_terms_estimate - exact) <= 0.05 * exact
     assert approx.n_review_documents == n_docs
+
+
+def test_hot_key_split_join(spark):
+    from lexiflow.operators.skew import semi_join_split_hot
+
+    # One key holds most rows; the result must equal a plain semi-join.
+    rows = [(i, "hot") for i in range(3000)] + [(3000 + i, f"k{i % 50}") for i in range(500)]
+    big = spark.createDataFrame(rows, "id bigint, stem string")
+    small = spark.createDataFrame([("hot",), ("k1",), ("k7",), ("absent",)], "stem string")
+    stats = big.groupBy("stem").agg(F.count(F.lit(1)).alias("n")).join(
+        small.withColumn("wanted", F.lit(True)), "stem", "left"
+    ).select("stem", "n", F.coalesce("wanted", F.lit(False)).alias("wanted"))
+    got = sorted(r.id for r in semi_join_split_hot(big, stats, "stem", divisor=10).collect())
+    want = sorted(r.id for r in big.join(small, "stem", "left_semi").collect())
+    assert got == want
+    none_hot = sorted(r.id for r in semi_join_split_hot(big, stats, "stem", divisor=1).collect())
+    assert none_hot == want
