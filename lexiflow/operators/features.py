@@ -2,8 +2,8 @@
 
 Long form keeps a sparse matrix as an ordinary table, so IDF fitting is an
 aggregation, weighting is a join with a table bounded by the bucket count,
-and everything can be queried in SQL. :func:`to_sparse_vectors` turns it
-into MLlib vectors for the trainers that need them.
+and everything can be queried in SQL. MLlib trainers get the same values as
+vectors from :func:`lexiflow.operators.linear.hashed_tfidf_vectors`.
 
 The split is a seeded hash of a key, so a row's side never depends on how
 the input is partitioned or ordered.
@@ -119,25 +119,3 @@ def train_test(key: Column, train_share: float, seed: int = 42) -> Column:
     return F.when(split_part(key, [train_share, 1 - train_share], seed) == 0, F.lit("train")).otherwise(
         F.lit("test")
     )
-
-
-def to_sparse_vectors(long_weights: DataFrame, key: str, width: int, weight_col: str = "weight", extra: Sequence[str] = ()) -> DataFrame:
-    """Gather each document's long-form rows into an MLlib ``SparseVector``
-    column ``features`` (one shuffle by document). Documents without rows do
-    not appear; join them back with :func:`empty_vector` if needed."""
-    from lexiflow.functions.vectors import sparse_vector
-    from lexiflow.session import ship_package
-
-    ship_package(long_weights.sparkSession)
-    grouped = long_weights.groupBy(key, *extra).agg(
-        F.array_sort(F.collect_list(F.struct("bucket", weight_col))).alias("_e")
-    )
-    return grouped.select(
-        key,
-        *extra,
-        sparse_vector(
-            F.lit(width),
-            F.transform("_e", lambda e: e["bucket"]),
-            F.transform("_e", lambda e: e[weight_col].cast("double")),
-        ).alias("features"),
-    )

@@ -299,52 +299,49 @@ def experiment_from_path(spark: SparkSession, csv_path: str, kind: str = "tfidf_
 # --- linear SVM -------------------------------------------------------------
 
 
-def svm_features(spark: SparkSession, data_dir: str, width: int = SVM_WIDTH, train_share: float = 0.7) -> FeatureSet:
-    docs = valid_lines(spark, data_dir).select("line_id", "comments", "label").withColumn(
-        "split", train_test(F.col("line_id"), train_share)
-    )
-    fs = normalised_features(docs, F.col("comments"), width)
-    fs.documents = fs.documents.drop("comments")
-    fs.features = fs.features.drop("comments")
-    return fs
+def svm_vectors(docs: DataFrame, width: int = SVM_WIDTH) -> tuple[DataFrame, list[int]]:
+    """Normalised TF-IDF vectors of case-kept space-split terms of
+    ``comments`` (IDF fitted on all rows of ``docs``), for MLlib's trainers."""
+    vectors, buckets = linear.hashed_tfidf_vectors(docs, space_tokens(F.col("comments")), width)
+    return vectors.drop("comments"), buckets
 
 
-def _fit_svm(fs: FeatureSet, docs: DataFrame, features: DataFrame) -> DataFrame:
-    """Fit the SVM on compact columns; returns its (bucket, weight) table."""
-    features = features.persist(StorageLevel.MEMORY_AND_DISK)
-    index, n_cols = linear.compact_columns(features)
-    vectors = linear.labelled_vectors(docs, features, fs.key, max(n_cols, 1), index)
-    vectors = linear.right_sized(vectors)
-    model = linear.fit_linear_svm(vectors)
-    return linear.weight_table(docs.sparkSession, model.coefficients, index)
+def _lines_for_svm(spark: SparkSession, data_dir: str, train_share: float = 0.7) -> DataFrame:
+    return valid_lines(spark, data_dir).select("line_id", "comments", "label").withColumn(
+        "split", train_test(F.col("line_id"), train_share)
+    )
 
 
 def linear_svm_model(spark: SparkSession, data_dir: str, width: int = SVM_WIDTH) -> DataFrame:
     """bucket, weight: non-zero weights of a linear SVM (no intercept, L2
     0.01) fitted on all valid lines' normalised TF-IDF features."""
-    fs = svm_features(spark, data_dir, width)
-    return _fit_svm(fs, fs.documents, fs.features)
+    vectors, buckets = svm_vectors(_lines_for_svm(spark, data_dir), width)
+    model = linear.fit_linear_svm(linear.right_sized(vectors))
+    return linear.weight_table(spark, model.coefficients, buckets)
 
 
 def svm_raw_margins(spark: SparkSession, data_dir: str, width: int = SVM_WIDTH) -> DataFrame:
     """line_id, label, margin of every valid line under the SVM fitted on
     all lines."""
-    fs = svm_features(spark, data_dir, width)
-    weights = _fit_svm(fs, fs.documents, fs.features)
-    return linear.margins(fs.documents.select("line_id", "label"), fs.features, weights, "line_id", width)
-
-
-def svm_experiment(fs: FeatureSet) -> DataFrame:
-    train_docs = fs.documents.where(F.col("split") == "train")
-    test_docs = fs.documents.where(F.col("split") == "test")
-    weights = _fit_svm(fs, train_docs, fs.features.where(F.col("split") == "train"))
-    scored = linear.margins(
-        test_docs.select(fs.key, "label"), fs.features.where(F.col("split") == "test"), weights, fs.key, fs.width
-    ).select(F.lit("svm").alias("run_id"), "label", F.col("margin").alias("score"))
+    vectors, _ = svm_vectors(_lines_for_svm(spark, data_dir), width)
+    vectors = linear.right_sized(vectors)
+    model = linear.fit_linear_svm(vectors)
+    return linear.raw_margin(model, vectors).select("line_id", "label", "margin")
+
+
+def svm_experiment(docs: DataFrame, width: int = SVM_WIDTH) -> DataFrame:
+    """Fit on the train side (IDF on all rows), score the test side by raw
+    margin and report F1 at every margin threshold with the ROC area."""
+    vectors, _ = svm_vectors(docs, width)
+    vectors = linear.right_sized(vectors)
+    model = linear.fit_linear_svm(vectors.where(F.col("split") == "train"))
+    scored = linear.raw_margin(model, vectors.where(F.col("split") == "test")).select(
+        F.lit("svm").alias("run_id"), "label", F.col("margin").alias("score")
+    )
     counts = ev.score_counts(scored).persist(StorageLevel.MEMORY_AND_DISK)
     f1 = ev.f1_by_threshold(counts)
     area = ev.roc_area(counts).select("run_id", "roc_area")
-    sizes = fs.documents.agg(
+    sizes = vectors.agg(
         F.count(F.when(F.col("split") == "train", True)).alias("n_train"),
         F.count(F.when(F.col("split") == "test", True)).alias("n_test"),
     )
@@ -354,17 +351,14 @@ def svm_experiment(fs: FeatureSet) -> DataFrame:
 def tfidf_svm_experiment(spark: SparkSession, data_dir: str, width: int = SVM_WIDTH, train_share: float = 0.7) -> DataFrame:
     """Normalised 2^20-bucket TF-IDF, 0.7/0.3 split, linear SVM scored by raw
     margin: threshold, f1, roc_area, n_train, n_test per distinct margin."""
-    return svm_experiment(svm_features(spark, data_dir, width, train_share))
+    return svm_experiment(_lines_for_svm(spark, data_dir, train_share), width)
 
 
 def svm_experiment_from_path(spark: SparkSession, csv_path: str, width: int = SVM_WIDTH, train_share: float = 0.7) -> DataFrame:
     """The SVM experiment on prepared CSV files at ``csv_path``."""
     docs = lines_from_files(spark, csv_path)
     docs = docs.withColumn("split", train_test(F.col("split_key"), train_share)).drop("split_key")
-    fs = normalised_features(docs, F.col("comments"), width)
-    fs.documents = fs.documents.drop("comments")
-    fs.features = fs.features.drop("comments")
-    return svm_experiment(fs)
+    return svm_experiment(docs, width)
 
 
 # --- Word2Vec and logistic regression --------------------------------------

@@ -1,38 +1,68 @@
 import os
 
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
 from pyspark.sql import functions as F
 
-from lexiflow.functions.text import whitespace_tokens
+from lexiflow.functions.text import space_tokens, whitespace_tokens
 from lexiflow.operators import linear
 from lexiflow.plans import prepared
 
 
 def _separable(spark):
     # Made-up documents whose words decide the class.
-    pos = ["good great", "great fine", "fine good good", "great"]
-    neg = ["bad awful", "awful poor", "poor bad bad", "awful"]
+    pos = ["good great", "great fine", "fine good good", "great", "Good  fine"]
+    neg = ["bad awful", "awful poor", "poor bad bad", "awful", ""]
     rows = [(i, t, 1.0) for i, t in enumerate(pos)] + [(10 + i, t, 0.0) for i, t in enumerate(neg)]
-    docs = spark.createDataFrame(rows, "line_id bigint, comments string, label double")
-    return prepared.tfidf(docs, whitespace_tokens(F.col("comments")), 1 << 12, variant="spark", normalise=True)
-
-
-def test_svm_separates_and_compact_columns_change_nothing(spark):
-    fs = _separable(spark)
-    docs = fs.documents.select("line_id", "label")
-    index, n = linear.compact_columns(fs.features)
-    assert n == 6
-    compact = linear.fit_linear_svm(linear.labelled_vectors(docs, fs.features, "line_id", n, index))
-    full = linear.fit_linear_svm(linear.labelled_vectors(docs, fs.features, "line_id", fs.width))
-    w_compact = {r.bucket: r.weight for r in linear.weight_table(spark, compact.coefficients, index).collect()}
-    w_full = {r.bucket: r.weight for r in linear.weight_table(spark, full.coefficients).collect()}
+    return spark.createDataFrame(rows, "line_id bigint, comments string, label double")
+
+
+def test_vectors_equal_long_form(spark):
+    docs = _separable(spark)
+    width = 1 << 20
+    vectors, buckets = linear.hashed_tfidf_vectors(docs, space_tokens(F.col("comments")), width)
+    long_form = prepared.normalised_features(docs, F.col("comments"), width).features
+    expected = {(r.line_id, r.bucket): r.weight for r in long_form.collect()}
+    got = {}
+    for r in vectors.collect():
+        for i, v in zip(r.features.indices, r.features.values):
+            got[(r.line_id, buckets[int(i)])] = v
+    assert {k for k, v in expected.items() if v != 0} == set(got)
+    for k, v in got.items():
+        assert v == pytest.approx(expected[k], abs=1e-12)
+
+
+def test_compact_columns_change_nothing(spark):
+    docs = _separable(spark)
+    width = 64
+    compact, buckets = linear.hashed_tfidf_vectors(docs, space_tokens(F.col("comments")), width)
+    staged = docs.withColumn("_b", F.transform(space_tokens(F.col("comments")),
+                                               lambda t: F.pmod(F.hash(t), F.lit(width)).cast("string")))
+    counted = CountVectorizerModel.from_vocabulary([str(i) for i in range(width)], inputCol="_b",
+                                                   outputCol="_tf").transform(staged)
+    weighted = IDF(inputCol="_tf", outputCol="_w").fit(counted).transform(counted)
+    full = Normalizer(inputCol="_w", outputCol="features", p=2.0).transform(weighted)
+    w_compact = {r.bucket: r.weight for r in linear.weight_table(
+        spark, linear.fit_linear_svm(compact).coefficients, buckets).collect()}
+    w_full = {r.bucket: r.weight for r in linear.weight_table(spark, linear.fit_linear_svm(full).coefficients).collect()}
     assert w_compact.keys() == w_full.keys()
     for b, w in w_full.items():
         assert w_compact[b] == pytest.approx(w, rel=1e-6, abs=1e-9)
-    weights = linear.weight_table(spark, compact.coefficients, index)
-    margins = linear.margins(docs, fs.features, weights, "line_id", fs.width).collect()
-    assert all((r.margin > 0) == (r.label == 1.0) for r in margins)
+
+
+def test_svm_separates_and_margins_agree(spark):
+    docs = _separable(spark)
+    width = 1 << 20
+    vectors, buckets = linear.hashed_tfidf_vectors(docs, space_tokens(F.col("comments")), width)
+    model = linear.fit_linear_svm(vectors)
+    raw = {r.line_id: (r.label, r.margin) for r in linear.raw_margin(model, vectors).collect()}
+    assert all((m > 0) == (lab == 1.0) for lab, m in raw.values() if m != 0)
+    weights = linear.weight_table(spark, model.coefficients, buckets)
+    long_form = prepared.normalised_features(docs, F.col("comments"), width).features
+    dots = {r.line_id: r.margin for r in linear.margins(
+        docs.select("line_id", "label"), long_form, weights, "line_id", width).collect()}
+    for k, (_, m) in raw.items():
+        assert dots[k] == pytest.approx(m, abs=1e-9)
 
 
 def test_word2vec_document_vector_is_average(spark):
@@ -53,3 +83,4 @@ def test_experiments_on_real_tables(spark, data_root):
     assert r.n_train + r.n_test == n_valid and 0 <= r.accuracy <= 1
     svm = prepared.tfidf_svm_experiment(spark, data_dir).collect()
     assert len({x.roc_area for x in svm}) == 1 and all(0 <= x.f1 <= 1 for x in svm)
+    assert svm[0].n_train + svm[0].n_test == n_valid
