@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiflow.functions.text import space_tokens, whitespace_tokens, word_ngrams
@@ -129,14 +129,24 @@ def tfidf(
     variant: str = "murmur3",
     idf: bool = True,
     normalise: bool = False,
+    idf_on: str = "all",
 ) -> FeatureSet:
     """Hash ``tokens`` of every row of ``docs`` into ``width`` buckets and
-    weight by IDF fitted on all rows (optional), then optionally scale each
-    row to unit length. Columns of ``docs`` other than the tokens are carried
-    onto every feature row."""
+    weight by IDF (optional), then optionally scale each row to unit length.
+    Columns of ``docs`` other than the tokens are carried onto every feature
+    row.
+
+    ``idf_on="all"`` fits IDF on every row; ``idf_on="train"`` fits it on
+    rows whose ``split`` is ``train`` only, so no test statistics leak into
+    the weights (buckets unseen in training get ``ln(N + 1)``)."""
     carry = [c for c in docs.columns]
     tf = hashed_term_frequency(docs, tokens, width, carry, variant).persist(StorageLevel.MEMORY_AND_DISK)
-    if idf:
+    if idf and idf_on == "train":
+        train_docs = docs.where(F.col("split") == "train")
+        fitted = fit_idf(tf.where(F.col("split") == "train"), train_docs)
+        n_train = train_docs.agg(F.count(F.lit(1)).alias("_n"))
+        weights = apply_idf(attach_totals(tf, n_train), fitted, width, missing_idf=F.log(F.col("_n") + 1.0)).drop("_n")
+    elif idf:
         weights = apply_idf(tf, fit_idf(tf, docs), width)
     else:
         weights = tf.withColumn("weight", F.col("tf").cast("double"))
@@ -146,12 +156,16 @@ def tfidf(
 
 
 def csv_features(
-    spark: SparkSession, data_dir: str, width: int = NARROW_WIDTH, train_share: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    width: int = NARROW_WIDTH,
+    train_share: float | None = None,
+    idf_on: str = "all",
 ) -> FeatureSet:
     docs = valid_lines(spark, data_dir).select("line_id", "comments", "label")
     if train_share is not None:
         docs = docs.withColumn("split", train_test(F.col("line_id"), train_share))
-    fs = tfidf(docs, whitespace_tokens(F.col("comments")), width)
+    fs = tfidf(docs, whitespace_tokens(F.col("comments")), width, idf_on=idf_on)
     fs.documents = fs.documents.drop("comments")
     fs.features = fs.features.drop("comments")
     return fs
@@ -258,9 +272,12 @@ def evaluate_split(fs: FeatureSet, show: int = 20) -> DataFrame:
     )
 
 
-def tfidf_naive_bayes_experiment(spark: SparkSession, data_dir: str, width: int = NARROW_WIDTH, train_share: float = 0.7) -> DataFrame:
-    """3,000-bucket TF-IDF (IDF on all lines), 0.7/0.3 split, Naive Bayes."""
-    return evaluate_split(csv_features(spark, data_dir, width, train_share))
+def tfidf_naive_bayes_experiment(
+    spark: SparkSession, data_dir: str, width: int = NARROW_WIDTH, train_share: float = 0.7, idf_on: str = "all"
+) -> DataFrame:
+    """3,000-bucket TF-IDF (IDF on all lines, or ``idf_on="train"``), 0.7/0.3
+    split, Naive Bayes."""
+    return evaluate_split(csv_features(spark, data_dir, width, train_share, idf_on))
 
 
 def wide_tfidf_naive_bayes_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -491,3 +508,56 @@ SELECT line_id,
        CASE WHEN ('0x' || substr(md5('42:' || CAST(line_id AS VARCHAR)), 1, 8))::UBIGINT
                  / 4294967296.0 < 0.7 THEN 0 ELSE 1 END AS part
 FROM valid"""
+
+
+# --- model explanation ---------------------------------------------------------
+
+
+def class_indicative_terms(spark: SparkSession, data_dir: str, width: int = NARROW_WIDTH, top: int = 20) -> DataFrame:
+    """Per class, the ``top`` prepared-corpus terms whose bucket most favours
+    that class under Naive Bayes fitted on all valid lines: label, rank,
+    term, bucket, log_ratio (the class's log likelihood minus the largest
+    other class's) and n_lines (lines holding the term). Ties go to the
+    smaller term.
+
+    Each class's top list is a distributed ordered limit (every partition
+    keeps its own best rows before they are merged), so no class is ever
+    gathered into one task.
+    """
+    fs = csv_features(spark, data_dir, width)
+    model = nb.fit(fs.documents, fs.features, width)
+    k = len(model.labels)
+    ll = [F.coalesce(F.col(f"lsum_{i}"), F.lit(0.0)) - F.lit(model.log_denominators[i]) for i in range(k)]
+    def best_other(i: int) -> Column:
+        others = [ll[j] for j in range(k) if j != i]
+        return others[0] if len(others) == 1 else F.greatest(*others)
+
+    ratios = model.bucket_stats.select(
+        "bucket", *[(ll[i] - best_other(i)).alias(f"_r{i}") for i in range(k)]
+    )
+    terms = vocab.term_counts(valid_lines(spark, data_dir).select(
+        F.array_join(whitespace_tokens(F.col("comments")), " ").alias("comments")
+    ))
+    with_bucket = terms.select(
+        "term", "n_lines",
+        F.get(hashed_counts_single(F.col("term"), width), 0).alias("bucket"),
+    ).join(F.broadcast(ratios), "bucket")
+    per_class = []
+    for i, label in enumerate(model.labels):
+        best = with_bucket.orderBy(F.col(f"_r{i}").desc(), F.col("term")).limit(top)
+        per_class.append(best.select(
+            F.lit(label).alias("label"),
+            F.row_number().over(Window.orderBy(F.col(f"_r{i}").desc(), F.col("term"))).alias("rank"),
+            "term", "bucket", F.col(f"_r{i}").alias("log_ratio"), F.col("n_lines").cast("long").alias("n_lines"),
+        ))
+    out = per_class[0]
+    for df in per_class[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def hashed_counts_single(term: Column, width: int) -> Column:
+    """The bucket of one term (standard MurmurHash3) as a one-element array."""
+    from lexiflow.functions.hashing import hashed_counts
+
+    return hashed_counts(F.array(term), width)["buckets"]

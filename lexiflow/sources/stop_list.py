@@ -34,3 +34,10 @@ def small_word_list(words: DataFrame, column: str = "word") -> list[str] | None:
     if len(rows) > MAX_INLINE_WORDS:
         return None
     return [r.w for r in rows]
+
+
+def read_stop_list(spark, path: str) -> DataFrame:
+    """Read a stop list from text files, one entry per line, kept exactly as
+    written (no trimming; a CR before LF is dropped by the line reader).
+    Columns: word."""
+    return spark.read.text(path).select(F.col("value").alias("word"))

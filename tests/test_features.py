@@ -88,3 +88,31 @@ def test_split_unit_matches_md5_rule(spark):
 
     u = spark.range(8).select(split_unit(F.col("id"), 42).alias("u")).collect()[7].u
     assert u == pytest.approx(1409445407 / 2**32)
+
+
+def test_idf_fitted_on_train_rows_only(spark):
+    from lexiflow.plans.prepared import tfidf
+
+    docs = _docs(spark).withColumn("split", F.when(F.col("line_id") <= 3, "train").otherwise("test"))
+    fs = tfidf(docs, whitespace_tokens(F.col("comments")), 1 << 18, idf_on="train")
+    weights = {(r.line_id, r.bucket): r.weight for r in fs.features.collect()}
+    tf = {(r.line_id, r.bucket): r.tf for r in fs.features.collect()}
+    train_df = {}
+    for (line, b), _ in tf.items():
+        if line <= 3:
+            train_df[b] = train_df.get(b, 0) + 1
+    for (line, b), w in weights.items():
+        expected_idf = math.log(4 / (train_df[b] + 1)) if b in train_df else math.log(4)
+        assert w == pytest.approx(tf[(line, b)] * expected_idf)
+
+
+def test_read_stop_list(spark, scratch_dir):
+    import os
+
+    from lexiflow.sources.stop_list import read_stop_list
+
+    path = os.path.join(scratch_dir, "stop.txt")
+    with open(path, "w", newline="") as fh:
+        fh.write("the\r\nit\tis\r\n rather\r\n\r\ndon't")
+    words = [r.word for r in read_stop_list(spark, path).collect()]
+    assert words == ["the", "it\tis", " rather", "", "don't"]

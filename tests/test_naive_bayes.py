@@ -69,3 +69,20 @@ def test_document_without_features_gets_prior(spark):
     extra = spark.createDataFrame([(9, 1.0)], "doc_id bigint, label double")
     r = nb.predict(model, extra, feats.where("doc_id = -1"), "doc_id").first()
     assert r.prediction == 1.0 and r.probability == pytest.approx(0.6)
+
+
+def test_class_indicative_terms_on_real_tables(spark, data_root):
+    import os
+
+    from lexiflow.plans import prepared
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    rows = prepared.class_indicative_terms(spark, data_dir, top=5).collect()
+    by_label = {}
+    for r in rows:
+        by_label.setdefault(r.label, []).append(r)
+    assert set(by_label) == {0.0, 1.0}
+    for label, items in by_label.items():
+        assert [r.rank for r in items] == sorted(r.rank for r in items) and len(items) == 5
+        ratios = [r.log_ratio for r in sorted(items, key=lambda r: r.rank)]
+        assert ratios == sorted(ratios, reverse=True) and ratios[0] > 0
