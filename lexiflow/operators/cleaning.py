@@ -30,13 +30,23 @@ def remove_listed_by_join(
     df: DataFrame, key: str, tokens_col: str, words: DataFrame, word_col: str = "word"
 ) -> DataFrame:
     """Remove tokens found in a table-sized word list, keeping order and
-    repeats, via explode, anti-join on the word and regroup by ``key``.
+    repeats, via explode, a join on the token and regroup by ``key``.
 
-    Rows whose tokens all go (or that had none) keep an empty array.
+    Tokens holding a large share of all rows (common words) are decided by a
+    broadcast join so they never converge on one task. Rows whose tokens all
+    go (or that had none) keep an empty array.
     """
+    from lexiflow.operators.skew import semi_join_split_hot
+
     exploded = df.select(key, F.posexplode(tokens_col).alias("_pos", "_tok"))
-    listed = words.select(F.col(word_col).alias("_tok")).distinct()
-    kept = exploded.join(listed, "_tok", "left_anti")
+    listed = words.select(F.col(word_col).alias("_tok"), F.lit(True).alias("_listed")).distinct()
+    stats = (
+        exploded.groupBy("_tok")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(listed, "_tok", "left")
+        .select("_tok", "n", F.col("_listed").isNull().alias("wanted"))
+    )
+    kept = semi_join_split_hot(exploded, stats, "_tok")
     regrouped = kept.groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct("_pos", "_tok"))).alias("_kept")
     )
