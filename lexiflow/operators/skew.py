@@ -33,3 +33,30 @@ def semi_join_split_hot(big: DataFrame, key_stats: DataFrame, key: str, divisor:
     cold_wanted = flagged.where(~F.col("_hot") & F.col("wanted")).select(key)
     cold_rows = tagged.where(F.col("_hot_wanted").isNull()).drop("_hot_wanted").join(cold_wanted, key, "left_semi")
     return hot_rows.unionByName(cold_rows)
+
+
+def lookup_split_hot(
+    big: DataFrame, table: DataFrame, key: str, key_counts: DataFrame, divisor: int = HOT_SHARE_DIVISOR
+) -> DataFrame:
+    """``big`` left-joined with ``table`` (one row per key) on ``key``,
+    without sending a hot key's rows to a single task.
+
+    ``key_counts`` holds (key, n), the rows of ``big`` per key. The table rows
+    of keys above ``1/divisor`` of all rows (at most ``divisor`` of them) are
+    broadcast, so those rows of ``big`` never move; all other keys go through
+    an ordinary shuffle join.
+    """
+    from lexiflow.operators.combine import attach_totals
+    from lexiflow.session import materialize
+
+    total = key_counts.agg(F.sum("n").alias("_total"))
+    hot_keys = materialize(
+        attach_totals(key_counts, total).where(F.col("n") * divisor > F.col("_total")).select(key)
+    )
+    hot_table = table.join(F.broadcast(hot_keys), key, "left_semi").withColumn("_is_hot", F.lit(True))
+    value_cols = [c for c in table.columns if c != key]
+    tagged = big.join(F.broadcast(hot_keys.withColumn("_hot", F.lit(True))), key, "left")
+    hot_rows = tagged.where(F.col("_hot")).drop("_hot").join(F.broadcast(hot_table.drop("_is_hot")), key, "left")
+    cold_table = table.join(hot_keys, key, "left_anti")
+    cold_rows = tagged.where(F.col("_hot").isNull()).drop("_hot").join(cold_table, key, "left")
+    return hot_rows.unionByName(cold_rows.select(*hot_rows.columns)).select(*big.columns, *value_cols)

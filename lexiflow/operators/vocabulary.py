@@ -206,3 +206,27 @@ def approx_vocabulary_size(
         F.max(F.when(F.col("src") == 0, F.col("rows"))).cast("long").alias("n_review_documents"),
         F.max(F.when(F.col("src") == 1, F.col("rows"))).cast("long").alias("n_prepared_lines"),
     )
+
+
+def stem_by_vocabulary(documents: DataFrame, tokens: str = "tokens", key: str = "doc_id") -> DataFrame:
+    """Replace every token of the ``tokens`` arrays by its stem, stemming each
+    distinct term once.
+
+    Tokens are exploded with their position, the distinct terms are stemmed
+    once, the stems are joined back (frequent terms by broadcast, see
+    :func:`~lexiflow.operators.skew.lookup_split_hot`) and each document's
+    stems are regrouped in position order. On natural text, where the
+    vocabulary is far smaller than the token count, this stems a small
+    fraction of the strings that a per-token stemmer would. Documents
+    without tokens keep an empty array. Adds ``stems``.
+    """
+    from lexiflow.operators.skew import lookup_split_hot
+
+    exploded = documents.select(key, F.posexplode(tokens).alias("_pos", "term"))
+    counts = exploded.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    stems = counts.select("term", stem(F.col("term")).alias("stem"))
+    joined = lookup_split_hot(exploded, stems, "term", counts)
+    regrouped = joined.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_pos", "stem"))).alias("_s"))
+    return documents.join(regrouped, key, "left").withColumn(
+        "stems", F.coalesce(F.transform("_s", lambda s: s["stem"]), F.array().cast("array<string>"))
+    ).drop("_s")

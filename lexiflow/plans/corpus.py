@@ -125,11 +125,17 @@ def stem_vocabulary(spark: SparkSession, data_dir: str, root: str = "train") ->
     return vocab.stem_vocabulary(documents(spark, data_dir, root))
 
 
-def stem_corpus(spark: SparkSession, data_dir: str, root: str = "train") -> DataFrame:
-    """doc_id, stems: every alphabetic token replaced by its stem in place."""
-    return documents(spark, data_dir, root).select(
-        "doc_id", stem_tokens(alphabetic_tokens(F.col("text"))).alias("stems")
-    )
+def stem_corpus(spark: SparkSession, data_dir: str, root: str = "train", by_vocabulary: bool = False) -> DataFrame:
+    """doc_id, stems: every alphabetic token replaced by its stem in place.
+
+    By default every token is stemmed inside its document's row (no
+    shuffle). ``by_vocabulary=True`` stems each distinct term once and joins
+    the stems back, which pays two shuffles of the tokens and wins when the
+    vocabulary is much smaller than the token count (natural text)."""
+    docs = documents(spark, data_dir, root).select("doc_id", alphabetic_tokens(F.col("text")).alias("tokens"))
+    if by_vocabulary:
+        return vocab.stem_by_vocabulary(docs).select("doc_id", "stems")
+    return docs.select("doc_id", stem_tokens(F.col("tokens")).alias("stems"))
 
 
 def clean_corpus(spark: SparkSession, data_dir: str, root: str = "train") -> DataFrame:

@@ -159,3 +159,22 @@ def test_hot_key_split_join(spark):
     assert got == want
     none_hot = sorted(r.id for r in semi_join_split_hot(big, stats, "stem", divisor=1).collect())
     assert none_hot == want
+
+
+def test_vocabulary_stemming_equals_inline(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    by_vocab = {r.doc_id: r.stems for r in corpus.stem_corpus(spark, data_dir, by_vocabulary=True).collect()}
+    inline = {r.doc_id: r.stems for r in corpus.stem_corpus(spark, data_dir, by_vocabulary=False).collect()}
+    assert by_vocab == inline
+
+
+def test_lookup_split_hot(spark):
+    from lexiflow.operators.skew import lookup_split_hot
+
+    rows = [(i, "hot") for i in range(2000)] + [(2000 + i, f"k{i % 40}") for i in range(400)] + [(9999, "none")]
+    big = spark.createDataFrame(rows, "id bigint, term string")
+    table = spark.createDataFrame([("hot", "H"), ("k3", "K3"), ("k9", "K9")], "term string, stem string")
+    counts = big.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    got = {r.id: r.stem for r in lookup_split_hot(big, table, "term", counts, divisor=10).collect()}
+    want = {r.id: r.stem for r in big.join(table, "term", "left").collect()}
+    assert got == want and got[9999] is None and got[0] == "H"
