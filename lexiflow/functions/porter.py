@@ -1,7 +1,7 @@
 """Porter (1980) suffix stripping as native Spark expressions.
 
 The stemmer follows "An algorithm for suffix stripping" with the variations
-of the widely used reference implementation:
+found in the author's widely used C and Java versions of the algorithm:
 
 * words of one or two letters are returned unchanged;
 * step 2 rewrites ``bli`` to ``ble`` (in place of ``abli`` to ``able``) and

@@ -9,7 +9,7 @@ from lexiflow.operators import vocabulary as vocab
 from lexiflow.operators.upsert import PreparedCorpusState
 from lexiflow.plans import corpus
 from lexiflow.sources import stop_list
-from porter_reference import stem as reference_stem
+from porter_loop import stem as loop_stem
 
 STOP = ["the", "a", "is", "not", "don't", "act", "it\tis", "", "The"]
 
@@ -37,7 +37,7 @@ def _expected_clean(text):
     norm = re.sub(r"[^\w' ]|[\d_]", "", text.lower())
     pieces = [p for p in norm.split(" ") if p not in STOP]
     runs = re.findall("[a-z]{2,}", " ".join(pieces))
-    stems = [reference_stem(t) for t in runs]
+    stems = [loop_stem(t) for t in runs]
     return " ".join(s for s in stems if s not in STOP)
 
 

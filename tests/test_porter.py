@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from lexiflow.functions.porter import stem, stem_tokens
 from lexiflow.functions.text import alphabetic_tokens
-from porter_reference import stem as reference_stem
+from porter_loop import stem as loop_stem
 
 KNOWN = {
     "series": "seri", "dancing": "danc", "play": "plai", "eyed": "ei", "beautifully": "beautifulli",
@@ -27,7 +27,7 @@ def test_known_stems(spark):
 def test_single_term_and_keeps_order(spark):
     df = spark.createDataFrame([("running",), ("yyyying",), ("syzygy",)], "t string")
     got = [r.s for r in df.select(stem(F.col("t")).alias("s")).collect()]
-    assert got == [reference_stem("running"), reference_stem("yyyying"), reference_stem("syzygy")]
+    assert got == [loop_stem("running"), loop_stem("yyyying"), loop_stem("syzygy")]
     arr = spark.createDataFrame([(["cats", "cats", "a", "ponies"],), ([],)], "w array<string>")
     rows = arr.select(stem_tokens(F.col("w")).alias("s")).collect()
     assert rows[0].s == ["cat", "cat", "a", "poni"] and rows[1].s == []
@@ -38,7 +38,7 @@ def test_matches_loop_stemmer_on_corpus_vocabulary(spark, data_root):
     terms = files.select(F.explode(alphabetic_tokens(F.col("body"))).alias("term")).distinct()
     rows = terms.select("term", stem(F.col("term")).alias("stem")).collect()
     assert len(rows) > 1000
-    wrong = [(r.term, r.stem, reference_stem(r.term)) for r in rows if r.stem != reference_stem(r.term)]
+    wrong = [(r.term, r.stem, loop_stem(r.term)) for r in rows if r.stem != loop_stem(r.term)]
     assert wrong == []
 
 
@@ -55,4 +55,4 @@ def test_matches_loop_stemmer_on_english_words(spark):
     ).split()
     df = spark.createDataFrame([(words,)], "w array<string>").select(stem_tokens(F.col("w")).alias("s"))
     got = df.first().s
-    assert got == [reference_stem(w) for w in words]
+    assert got == [loop_stem(w) for w in words]

@@ -9,6 +9,9 @@ from lexiflow.functions.text import (
 )
 
 
+# The strings below are made-up review fragments for the test.
+
+
 def _one(spark, expr, value, schema="t string"):
     return spark.createDataFrame([(value,)], schema).select(expr.alias("x")).first().x
 
