@@ -33,23 +33,35 @@ def materialize(df: DataFrame) -> DataFrame:
     DataFrame reading it, for a result that feeds several branches of a job.
 
     Later stages read the written copy instead of recomputing its lineage,
-    and a lost executor costs a re-read, not a recomputation."""
+    and a lost executor costs a re-read, not a recomputation. Without a
+    configured checkpoint folder the result is cached instead."""
+    if _configured_root(df.sparkSession) is None:
+        from pyspark import StorageLevel
+
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.count()
+        return cached
     return df.checkpoint(eager=True)
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = jdir.get() if jdir.isDefined() else None
+    return root.rstrip("/") if root else None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and streaming checkpoints below it, so the
     cluster must point it at storage every executor can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    root = _configured_root(spark)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set")
-    return root.rstrip("/")
+    return root
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -114,7 +126,8 @@ def ship_package(spark: SparkSession | None = None) -> None:
     import zipfile
 
     spark = spark or SparkSession.getActiveSession()
-    if spark is None:
+    if spark is None or _configured_root(spark) is None:
+        # No shared folder to ship from: executors use the installed package.
         return
     context_id = spark.sparkContext.applicationId
     if context_id in _SHIPPED:
