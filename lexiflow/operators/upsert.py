@@ -6,16 +6,21 @@ that the newest ``modified_at`` wins whatever the arrival order, and a file
 whose newest version is misplaced or unreadable is remembered as such and
 left out of the corpus. Each merge writes a new version of the table below
 the state folder (never rewriting the version it reads), which makes a merge
-safe to retry: merging the same batch again produces the same table.
+safe to retry: merging the same batch again produces the same table. Each
+attempt writes its own folder ``v<number>-<attempt>``, and only folders whose
+write completed (``_SUCCESS``) count, so a job lost half-way through a write
+leaves nothing that later reads would pick up.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiflow.operators.cleaning import clean_documents
-from lexiflow.session import path_is_empty
 from lexiflow.sources import review_tree
 
 STATE_SCHEMA = (
@@ -34,19 +39,29 @@ class PreparedCorpusState:
         self.stop_words = stop_words
         self.version = self._latest_version()
 
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/v{version:06d}"
+    def _complete_versions(self) -> dict[int, str]:
+        """Completed version folders by version number."""
+        from lexiflow.session import _fs_and_path
+
+        fs, root = _fs_and_path(self.spark, self.folder)
+        if not fs.exists(root):
+            return {}
+        found: dict[int, str] = {}
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            match = re.fullmatch(r"v(\d+)-[0-9a-f]+", name)
+            if match and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                found[int(match.group(1))] = f"{self.folder}/{name}"
+        return found
 
     def _latest_version(self) -> int:
-        version = 0
-        while not path_is_empty(self.spark, self._path(version + 1)):
-            version += 1
-        return version
+        versions = self._complete_versions()
+        return max(versions) if versions else 0
 
     def table(self) -> DataFrame:
         if self.version == 0:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.parquet(self._path(self.version))
+        return self.spark.read.parquet(self._complete_versions()[self.version])
 
     def changes(self, batch: DataFrame) -> DataFrame:
         """State rows for the doc_ids whose newest version in ``batch`` is
@@ -78,7 +93,9 @@ class PreparedCorpusState:
         changed = self.changes(batch)
         kept = current.join(changed.select("doc_id"), "doc_id", "left_anti")
         merged = kept.unionByName(changed)
-        merged.write.mode("errorifexists").parquet(self._path(self.version + 1))
+        merged.write.mode("errorifexists").parquet(
+            f"{self.folder}/v{self.version + 1:06d}-{uuid.uuid4().hex}"
+        )
         self.version += 1
 
     def documents(self) -> DataFrame:

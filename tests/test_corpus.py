@@ -178,3 +178,22 @@ def test_lookup_split_hot(spark):
     got = {r.id: r.stem for r in lookup_split_hot(big, table, "term", counts, divisor=10).collect()}
     want = {r.id: r.stem for r in big.join(table, "term", "left").collect()}
     assert got == want and got[9999] is None and got[0] == "H"
+
+
+def test_incomplete_state_version_is_ignored(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "state")
+    state = PreparedCorpusState(spark, folder, "train", _stop(spark))
+    log = spark.createDataFrame(
+        [(1, "train/pos/1_9.txt", "good film", _ts(1), _ts(1))],
+        "doc_id bigint, path string, body string, modified_at timestamp, listed_at timestamp",
+    ).withColumn("movie_id", F.lit(None).cast("bigint"))
+    state.merge(log)
+    # A write that died half-way: a version folder without _SUCCESS.
+    broken = os.path.join(folder, "v000002-deadbeef")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "wb") as fh:
+        fh.write(b"partial")
+    reopened = PreparedCorpusState(spark, folder, "train", _stop(spark))
+    assert reopened.version == 1
+    reopened.merge(log)
+    assert [r.doc_id for r in reopened.documents().collect()] == [1]
