@@ -109,41 +109,55 @@ COUNTS_TYPE = T.StructType(
 )
 
 
+# Tokens hashed together inside one task; bounds the memory of a chunk.
+TOKENS_PER_CHUNK = 1_000_000
+
+
+def _count_rows(rows: list, width: int, variant: str) -> tuple[list, list]:
+    """Sorted distinct buckets and their counts for each token array."""
+    flat, owners = [], []
+    for i, arr in enumerate(rows):
+        flat.extend(arr)
+        owners.extend([i] * len(arr))
+    buckets_out: list = [[] for _ in rows]
+    counts_out: list = [[] for _ in rows]
+    if not flat:
+        return buckets_out, counts_out
+    # Hash every distinct term of the chunk once, then count per row.
+    codes, uniques = pd.factorize(pd.Series(flat, dtype=object), sort=False)
+    per_token = buckets_of(list(uniques), width, variant)[codes].astype(np.int64)
+    key = np.asarray(owners, dtype=np.int64) * width + per_token
+    keys, counts = np.unique(key, return_counts=True)
+    row_of = keys // width
+    bucket_of = (keys % width).astype(np.int32)
+    bounds = np.searchsorted(row_of, np.arange(len(rows) + 1))
+    for i in range(len(rows)):
+        lo, hi = bounds[i], bounds[i + 1]
+        buckets_out[i] = bucket_of[lo:hi].tolist()
+        counts_out[i] = counts[lo:hi].tolist()
+    return buckets_out, counts_out
+
+
 def _counts_udf(variant: str):
     @F.pandas_udf(COUNTS_TYPE)
     def hashed_counts(tokens: pd.Series, width: pd.Series) -> pd.DataFrame:
         n = len(tokens)
-        buckets_out = [None] * n
-        counts_out = [None] * n
-        # Hash every distinct term of the batch once, then count per row.
-        flat, owners = [], []
-        for i, arr in enumerate(tokens):
-            if arr is None:
-                continue
-            flat.extend(arr)
-            owners.extend([i] * len(arr))
         w = int(width.iloc[0]) if n else 1
-        if flat:
-            codes, uniques = pd.factorize(pd.Series(flat, dtype=object), sort=False)
-            unique_buckets = buckets_of(list(uniques), w, variant)
-            per_token = unique_buckets[codes].astype(np.int64)
-            owner = np.asarray(owners, dtype=np.int64)
-            key = owner * w + per_token
-            keys, counts = np.unique(key, return_counts=True)
-            row_of = keys // w
-            bucket_of = (keys % w).astype(np.int32)
-            bounds = np.searchsorted(row_of, np.arange(n + 1))
-            for i in range(n):
-                lo, hi = bounds[i], bounds[i + 1]
-                buckets_out[i] = bucket_of[lo:hi].tolist()
-                counts_out[i] = counts[lo:hi].tolist()
-        for i, arr in enumerate(tokens):
-            if arr is None:
-                buckets_out[i] = None
-                counts_out[i] = None
-            elif buckets_out[i] is None:
-                buckets_out[i] = []
-                counts_out[i] = []
+        buckets_out: list = [None] * n
+        counts_out: list = [None] * n
+        start, size = 0, 0
+        for i in range(n + 1):
+            arr = tokens.iloc[i] if i < n else None
+            if i == n or (size and size + len(arr if arr is not None else ()) > TOKENS_PER_CHUNK):
+                chunk = [a if a is not None else [] for a in tokens.iloc[start:i]]
+                b, c = _count_rows(chunk, w, variant)
+                buckets_out[start:i], counts_out[start:i] = b, c
+                start, size = i, 0
+            if arr is not None:
+                size += len(arr)
+        for i in range(n):
+            if tokens.iloc[i] is None:
+                buckets_out[i] = counts_out[i] = None
         return pd.DataFrame({"buckets": buckets_out, "counts": counts_out})
 
     return hashed_counts

@@ -30,3 +30,32 @@ def test_counts_equal_ml_hashing_tf(spark):
 def test_buckets_are_non_negative():
     b = buckets_of(TERMS * 10, 7)
     assert b.min() >= 0 and b.max() < 7
+
+
+def test_chunked_counting_matches_single_pass(spark, monkeypatch):
+    from lexiflow.functions import hashing
+
+    # Made-up token arrays, large enough to span several chunks.
+    docs = [[f"w{(i * 7 + j) % 50}" for j in range(i % 13)] for i in range(200)] + [None, []]
+    df = spark.createDataFrame([(d,) for d in docs], "w array<string>")
+    whole = [r.c for r in df.select(hashed_counts(F.col("w"), 97).alias("c")).collect()]
+    monkeypatch.setattr(hashing, "TOKENS_PER_CHUNK", 5)
+    chunks = [hashing._count_rows([d or [] for d in docs[k:k + 3]], 97, "murmur3") for k in range(0, 200, 3)]
+    flat_b = [b for bs, _ in chunks for b in bs]
+    assert [r.buckets if r is not None else None for r in whole][:200] == flat_b[:200]
+
+
+def test_udf_function_chunk_boundaries(monkeypatch):
+    import pandas as pd
+
+    from lexiflow.functions import hashing
+
+    docs = [["a", "b", "a"], None, [], ["c"] * 7, ["a"], ["d", "e"]]
+    fn = hashing._UDFS["murmur3"].func
+    whole = fn(pd.Series(docs, dtype=object), pd.Series([11] * len(docs)))
+    monkeypatch.setattr(hashing, "TOKENS_PER_CHUNK", 2)
+    chunked = fn(pd.Series(docs, dtype=object), pd.Series([11] * len(docs)))
+    assert whole["buckets"].tolist() == chunked["buckets"].tolist()
+    assert whole["counts"].tolist() == chunked["counts"].tolist()
+    assert chunked["buckets"][1] is None and chunked["buckets"][2] == []
+    assert sum(chunked["counts"][3]) == 7
