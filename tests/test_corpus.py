@@ -130,6 +130,8 @@ def test_query_outputs_on_real_tables(spark, data_root):
     stops = {r.word for r in corpus.stop_words(spark, data_dir).collect()}
     for r in clean.collect():
         assert not any(t in stops for t in r.comments.split(" ") if t)
+    freq = corpus.document_frequency(spark, data_dir).collect()
+    assert freq and all(1 <= r.df <= n_docs for r in freq)
     stems = corpus.stem_corpus(spark, data_dir)
     toks = corpus.alphabetic_tokens_job(spark, data_dir)
     lengths = {r.doc_id: len(r.tokens) for r in toks.collect()}

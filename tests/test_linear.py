@@ -84,3 +84,13 @@ def test_experiments_on_real_tables(spark, data_root):
     svm = prepared.tfidf_svm_experiment(spark, data_dir).collect()
     assert len({x.roc_area for x in svm}) == 1 and all(0 <= x.f1 <= 1 for x in svm)
     assert svm[0].n_train + svm[0].n_test == n_valid
+
+
+def test_logistic_regression_learns_separable_corpus(spark):
+    docs = _separable(spark).where("comments != ''")
+    vectors, _ = linear.hashed_tfidf_vectors(docs, space_tokens(F.col("comments")), 1 << 10)
+    model = linear.fit_logistic(vectors, max_iter=50, reg_param=0.01, elastic_net=0.8)
+    predicted = model.transform(vectors).collect()
+    assert all(r.prediction == r.label for r in predicted)
+    strong = linear.fit_logistic(vectors)  # the default penalty 0.3, mix 0.8
+    assert len(strong.coefficients) == len(model.coefficients)

@@ -56,3 +56,24 @@ def test_matches_loop_stemmer_on_english_words(spark):
     df = spark.createDataFrame([(words,)], "w array<string>").select(stem_tokens(F.col("w")).alias("s"))
     got = df.first().s
     assert got == [loop_stem(w) for w in words]
+
+
+def test_random_words_match_loop_stemmer(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    words_strategy = st.lists(
+        st.text(alphabet="abcdefghijklmnopqrstuvwxyz", min_size=1, max_size=14)
+        | st.builds(lambda a, b: a + b, st.text(alphabet="aeiouybcdlmnrst", max_size=6),
+                    st.sampled_from(["ational", "ization", "iveness", "ing", "ed", "eed", "ies", "sses",
+                                     "ement", "ion", "ll", "e", "y", "bli", "logi", "alli", "icate"])),
+        min_size=50, max_size=200,
+    )
+
+    @settings(max_examples=5, deadline=None)
+    @given(words_strategy)
+    def check(words):
+        got = spark.createDataFrame([(words,)], "w array<string>").select(stem_tokens(F.col("w")).alias("s")).first().s
+        assert got == [loop_stem(w) for w in words]
+
+    check()
