@@ -4,7 +4,6 @@ corpus applied to the reviews, and the end-to-end tree-to-accuracy run."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
 from pyspark.sql import functions as F
 
-from lexiflow.functions.text import space_tokens, whitespace_tokens
+from lexiflow.functions.text import space_tokens
 from lexiflow.operators import linear
 from lexiflow.plans import prepared
 
