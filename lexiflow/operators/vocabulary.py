@@ -230,3 +230,29 @@ def stem_by_vocabulary(documents: DataFrame, tokens: str = "tokens", key: str =
     return documents.join(regrouped, key, "left").withColumn(
         "stems", F.coalesce(F.transform("_s", lambda s: s["stem"]), F.array().cast("array<string>"))
     ).drop("_s")
+
+
+def vocabulary_drift(cleaned: DataFrame, time_col: str = "modified_at") -> DataFrame:
+    """Per UTC day of ``time_col``: n_documents, n_stems (distinct stems used
+    that day), n_new_stems (stems whose first day in the corpus is that day)
+    and new_share = n_new_stems / n_stems (0 for a day without stems).
+
+    Stems are first reduced to distinct (stem, day) pairs, so a stem
+    contributes at most one row per day to the join with its first day and
+    no stem can skew it.
+    """
+    day = F.to_date(F.col(time_col))
+    pairs = cleaned.select(day.alias("day"), F.explode(F.array_distinct(comment_stems(F.col("comments")))).alias("stem")).distinct()
+    first = pairs.groupBy("stem").agg(F.min("day").alias("first_day"))
+    per_day = pairs.join(first, "stem").groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_stems"),
+        F.count(F.when(F.col("day") == F.col("first_day"), True)).alias("n_new_stems"),
+    )
+    docs = cleaned.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n_documents"))
+    return docs.join(per_day, "day", "left").select(
+        "day",
+        "n_documents",
+        F.coalesce("n_stems", F.lit(0)).alias("n_stems"),
+        F.coalesce("n_new_stems", F.lit(0)).alias("n_new_stems"),
+        F.when(F.col("n_stems") > 0, F.col("n_new_stems") / F.col("n_stems")).otherwise(F.lit(0.0)).alias("new_share"),
+    )

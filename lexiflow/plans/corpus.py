@@ -179,6 +179,13 @@ def approx_document_frequency(spark: SparkSession, data_dir: str, root: str = "t
     return vocab.frequent_stems(cleaned(spark, data_dir, root, reuse=True), share)
 
 
+def review_vocabulary_drift(spark: SparkSession, data_dir: str, root: str = "train") -> DataFrame:
+    """Per UTC day of modification: documents, distinct stems used and stems
+    seen for the first time, to decide when features and models need a
+    refit."""
+    return vocab.vocabulary_drift(cleaned(spark, data_dir, root, reuse=True))
+
+
 def approx_vocabulary_size(spark: SparkSession, data_dir: str, root: str = "train") -> DataFrame:
     from lexiflow.plans.prepared import valid_lines
 

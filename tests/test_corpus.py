@@ -198,3 +198,11 @@ def test_incomplete_state_version_is_ignored(spark, scratch_dir):
     assert reopened.version == 1
     reopened.merge(log)
     assert [r.doc_id for r in reopened.documents().collect()] == [1]
+
+
+def test_vocabulary_drift_brute_force(spark):
+    rows = [(1, "a b", _ts(1, 1)), (2, "b c c", _ts(1, 1)), (3, "c d", _ts(1, 2)), (4, "", _ts(1, 3)), (5, "a", _ts(1, 2))]
+    cleaned = spark.createDataFrame(rows, "doc_id bigint, comments string, modified_at timestamp")
+    got = {str(r.day): (r.n_documents, r.n_stems, r.n_new_stems, r.new_share)
+           for r in vocab.vocabulary_drift(cleaned).collect()}
+    assert got == {"2026-01-01": (2, 3, 3, 1.0), "2026-01-02": (2, 3, 1, 1 / 3), "2026-01-03": (1, 0, 0, 0.0)}
