@@ -119,6 +119,7 @@ class FeatureSet:
     features: DataFrame
     width: int
     key: str
+    idf: DataFrame | None = None
 
 
 def tfidf(
@@ -141,18 +142,20 @@ def tfidf(
     the weights (buckets unseen in training get ``ln(N + 1)``)."""
     carry = [c for c in docs.columns]
     tf = hashed_term_frequency(docs, tokens, width, carry, variant).persist(StorageLevel.MEMORY_AND_DISK)
+    fitted = None
     if idf and idf_on == "train":
         train_docs = docs.where(F.col("split") == "train")
         fitted = fit_idf(tf.where(F.col("split") == "train"), train_docs)
         n_train = train_docs.agg(F.count(F.lit(1)).alias("_n"))
         weights = apply_idf(attach_totals(tf, n_train), fitted, width, missing_idf=F.log(F.col("_n") + 1.0)).drop("_n")
     elif idf:
-        weights = apply_idf(tf, fit_idf(tf, docs), width)
+        fitted = fit_idf(tf, docs)
+        weights = apply_idf(tf, fitted, width)
     else:
         weights = tf.withColumn("weight", F.col("tf").cast("double"))
     if normalise:
         weights = l2_normalise(weights, key)
-    return FeatureSet(docs, weights, width, key)
+    return FeatureSet(docs, weights, width, key, fitted)
 
 
 def csv_features(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lexiflow.functions.text import whitespace_tokens
 from lexiflow.operators import naive_bayes as nb
 from lexiflow.operators.combine import attach_totals
-from lexiflow.operators.features import apply_idf, fit_idf, hashed_term_frequency, train_test
+from lexiflow.operators.features import apply_idf, hashed_term_frequency, train_test
 from lexiflow.plans import corpus
 from lexiflow.plans.prepared import NARROW_WIDTH, FeatureSet, evaluate_split, tfidf, valid_lines
 
@@ -51,8 +51,7 @@ def naive_bayes_predictions(spark: SparkSession, data_dir: str, root: str = "tra
     train = tfidf(lines, whitespace_tokens(F.col("comments")), width)
     train.documents = train.documents.drop("comments")
     model = nb.fit(train.documents, train.features, width)
-    line_tf = hashed_term_frequency(lines, whitespace_tokens(F.col("comments")), width, ["line_id"])
-    idf = fit_idf(line_tf, lines)
+    idf = train.idf
     n_lines = lines.agg(F.count(F.lit(1)).alias("_n"))
     reviews = corpus.cleaned(spark, data_dir, root).select("doc_id", "comments", "label")
     review_tf = hashed_term_frequency(reviews, whitespace_tokens(F.col("comments")), width, ["doc_id"])
