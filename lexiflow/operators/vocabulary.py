@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiflow.functions.porter import stem
+from lexiflow.functions.time import utc_day
 from lexiflow.functions.text import alphabetic_tokens, non_empty_space_pieces, normalise
 from lexiflow.operators.cleaning import comment_stems
 from lexiflow.operators.combine import attach_totals
@@ -241,7 +242,7 @@ def vocabulary_drift(cleaned: DataFrame, time_col: str = "modified_at") -> DataF
     contributes at most one row per day to the join with its first day and
     no stem can skew it.
     """
-    day = F.to_date(F.col(time_col))
+    day = utc_day(F.col(time_col))
     pairs = cleaned.select(day.alias("day"), F.explode(F.array_distinct(comment_stems(F.col("comments")))).alias("stem")).distinct()
     first = pairs.groupBy("stem").agg(F.min("day").alias("first_day"))
     per_day = pairs.join(first, "stem").groupBy("day").agg(

@@ -45,3 +45,18 @@ def test_word_ngrams(spark):
     assert _one(spark, word_ngrams(F.col("t"), 2), ["a"], schema) == []
     assert _one(spark, word_ngrams(F.col("t"), 2), ["", "a"], schema) == [" a"]
     assert _one(spark, word_ngrams(F.col("t"), 3), ["a", "b", "c", "d"], schema) == ["a b c", "b c d"]
+
+
+def test_utc_day_ignores_session_time_zone(spark):
+    import datetime as dt
+
+    from lexiflow.functions.time import utc_day
+
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 23, 30),), (dt.datetime(2026, 3, 2, 0, 10),)], "t timestamp")
+    before = [r.d for r in df.select(utc_day(F.col("t")).alias("d")).collect()]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = [r.d for r in df.select(utc_day(F.col("t")).alias("d")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after == [dt.date(2026, 3, 1), dt.date(2026, 3, 2)]
