@@ -22,6 +22,7 @@ from lexiflow.operators import naive_bayes as nb
 from lexiflow.operators import vocabulary as vocab
 from lexiflow.operators.combine import attach_totals
 from lexiflow.operators.features import (
+    MAX_BROADCAST_BUCKETS,
     apply_idf,
     fit_idf,
     hashed_term_frequency,
@@ -544,7 +545,7 @@ def class_indicative_terms(spark: SparkSession, data_dir: str, width: int = NARR
     with_bucket = terms.select(
         "term", "n_lines",
         F.get(hashed_counts_single(F.col("term"), width), 0).alias("bucket"),
-    ).join(F.broadcast(ratios), "bucket")
+    ).join(F.broadcast(ratios) if width <= MAX_BROADCAST_BUCKETS else ratios, "bucket")
     per_class = []
     for i, label in enumerate(model.labels):
         best = with_bucket.orderBy(F.col(f"_r{i}").desc(), F.col("term")).limit(top)
