@@ -206,3 +206,36 @@ def test_vocabulary_drift_brute_force(spark):
     got = {str(r.day): (r.n_documents, r.n_stems, r.n_new_stems, r.new_share)
            for r in vocab.vocabulary_drift(cleaned).collect()}
     assert got == {"2026-01-01": (2, 3, 3, 1.0), "2026-01-02": (2, 3, 1, 1 / 3), "2026-01-03": (1, 0, 0, 0.0)}
+
+
+def test_frequent_stems_match_brute_force(spark):
+    # Made-up cleaned documents: a stem in every document, stems at and just
+    # below the threshold, a stem repeated inside one document, empty text.
+    rows = []
+    for i in range(200):
+        stems = ["every"]
+        if i % 2 == 0:
+            stems.append("half")
+        if i < 10:
+            stems.append("ten")
+        if 10 <= i < 19:
+            stems.append("nine")
+        if i == 7:
+            stems += ["dup", "dup", "dup"]
+        rows.append((i, " ".join(stems) if i != 199 else "", float(i % 2)))
+    cleaned = spark.createDataFrame(rows, "doc_id bigint, comments string, label double")
+    share = 0.05
+    got = {r.stem: r.df_estimate for r in vocab.frequent_stems(cleaned, share).collect()}
+
+    df = {}
+    for _, comments, _ in rows:
+        for s in set(p for p in comments.split(" ") if p):
+            df[s] = df.get(s, 0) + 1
+    n = len(rows)
+    for s, d in df.items():
+        if d >= share * n:
+            assert s in got and abs(got[s] - d) <= 0.001 * n
+        if d < share * n / 2:
+            assert s not in got
+    assert set(got) <= set(df)
+    assert got["ten"] == 10 and "nine" not in got and "dup" not in got
