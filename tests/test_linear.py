@@ -94,3 +94,17 @@ def test_logistic_regression_learns_separable_corpus(spark):
     assert all(r.prediction == r.label for r in predicted)
     strong = linear.fit_logistic(vectors)  # the default penalty 0.3, mix 0.8
     assert len(strong.coefficients) == len(model.coefficients)
+
+
+def test_word2vec_join_average_matches_transform(spark):
+    # Made-up token rows: repeats, an empty row, a word unknown to the model.
+    rows = [(1, ["a", "b", "a"]), (2, []), (3, ["b", "c", "c", "a"]), (4, ["c"])]
+    tokens = spark.createDataFrame(rows, "line_id bigint, tokens array<string>")
+    model = linear.fit_word2vec(tokens, vector_size=8, min_count=0)
+    unseen = tokens.unionByName(spark.createDataFrame([(5, ["zzz", "a"])], "line_id bigint, tokens array<string>"))
+    broadcast = {r.line_id: r.vector for r in linear.document_vectors(model, unseen).collect()}
+    joined = {r.line_id: r.vector for r in linear.document_vectors(model, unseen, max_broadcast_words=0).collect()}
+    assert set(joined) == {1, 2, 3, 4, 5}
+    for k, v in broadcast.items():
+        assert joined[k] == pytest.approx(v, abs=1e-9)
+    assert joined[2] == [0.0] * 8
