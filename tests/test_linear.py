@@ -108,3 +108,16 @@ def test_word2vec_join_average_matches_transform(spark):
     for k, v in broadcast.items():
         assert joined[k] == pytest.approx(v, abs=1e-9)
     assert joined[2] == [0.0] * 8
+
+
+def test_word2vec_logistic_experiment_counts_and_baseline(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    r = prepared.word2vec_logistic_experiment(spark, data_dir).first()
+    rows = prepared.word2vec_feature_sets(spark, data_dir).select("label", "split").collect()
+    train = [x.label for x in rows if x.split == "train"]
+    test = [x.label for x in rows if x.split == "test"]
+    assert (r.n_train, r.n_test) == (len(train), len(test))
+    # Majority class of the train side, ties to the smaller label.
+    major = min(set(train), key=lambda lab: (-train.count(lab), lab))
+    assert r.majority_accuracy == pytest.approx(sum(lab == major for lab in test) / len(test))
+    assert 0 <= r.accuracy <= 1
