@@ -86,3 +86,19 @@ def test_class_indicative_terms_on_real_tables(spark, data_root):
         assert [r.rank for r in items] == sorted(r.rank for r in items) and len(items) == 5
         ratios = [r.log_ratio for r in sorted(items, key=lambda r: r.rank)]
         assert ratios == sorted(ratios, reverse=True) and ratios[0] > 0
+
+
+def test_class_indicative_terms_same_without_broadcast(spark, data_root, monkeypatch):
+    import os
+
+    from lexiflow.plans import prepared
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    key = lambda r: (r.label, r.rank)
+    broadcast = sorted(prepared.class_indicative_terms(spark, data_dir, top=5).collect(), key=key)
+    monkeypatch.setattr(prepared, "MAX_BROADCAST_BUCKETS", 0)
+    shuffled = sorted(prepared.class_indicative_terms(spark, data_dir, top=5).collect(), key=key)
+    assert [(r.label, r.rank, r.term, r.bucket, r.n_lines) for r in shuffled] == [
+        (r.label, r.rank, r.term, r.bucket, r.n_lines) for r in broadcast
+    ]
+    assert [r.log_ratio for r in shuffled] == pytest.approx([r.log_ratio for r in broadcast])
