@@ -273,3 +273,11 @@ def document_benchmark_matches(spark, data_dir: str) -> DataFrame:
     """Each pair of a document and a benchmark item whose passage it holds."""
     found = benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), ["doc_id"])
     return found.select("doc_id", F.explode("matches").alias("match")).select("doc_id", "match.*")
+
+
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the texts that hold a benchmark item; all columns stay."""
+    held = {c: f"_column_{i}" for i, c in enumerate(docs.columns) if c != "text"}
+    found = benchmark_matches(docs.withColumnsRenamed(held), benchmark)
+    clean = found.where(F.size("matches") == 0).drop("matches")
+    return clean.withColumnsRenamed({new: old for old, new in held.items()})

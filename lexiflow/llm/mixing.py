@@ -152,6 +152,21 @@ def mix_sources(
     )
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as ``mix_sources`` takes
+    it, with all its columns. Rows with equal id and text are one text to the
+    mix, so one of them stands for all their copies."""
+    copies = mix_sources(docs).groupBy("row_key").agg(F.sum("copies").cast("int").alias("_copies"))
+    copies = stored(copies.where("_copies > 0").withColumnRenamed("row_key", "_row_key"), "copies")
+    return (
+        docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+        .dropDuplicates(["_row_key"])
+        .join(copies, "_row_key")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+        .select(*docs.columns)
+    )
+
+
 def document_mix(spark, data_dir: str) -> DataFrame:
     """The words that a mix of all ``documents`` takes from each of them."""
     mixed = mix_sources(read_table(spark, data_dir, "documents"))

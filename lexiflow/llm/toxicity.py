@@ -148,3 +148,25 @@ def document_toxicity(spark, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     scored = toxicity_scores(read_table(spark, data_dir, "documents"), labels, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, most_rows: int = 15_000) -> DataFrame:
+    """``docs`` without the texts that score ``threshold`` or more.
+
+    ``labels`` has ``doc_id`` and ``label``. All columns stay, whatever their
+    names; repeated rows are judged alike, and null or empty texts stay unless
+    the intercept alone reaches the threshold."""
+    spark = docs.sparkSession
+    ship_package(spark)
+    weights = fit(docs, labels, most_rows)
+    kept = np.flatnonzero(weights)
+    model = spark.sparkContext.broadcast((kept, weights[kept]))
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, values = model.value
+        dense = np.zeros(BUCKETS + 1)
+        dense[at] = values
+        for batch in small_batches(batches, "text"):
+            yield batch.filter(pa.array(text_scores(batch.column("text"), dense) < threshold))
+
+    return docs.mapInArrow(clean, docs.schema)
