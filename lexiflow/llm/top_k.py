@@ -104,7 +104,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, query_rows: int =
     asked = stored(queries.where(usable).select("vec_id", "vector").mapInArrow(_pack(width, query_rows), packed), "queries")
     blocks = stored(blocks, "vectors")
     # Each block of queries is sent to every block of vectors.
-    sent = asked.select(F.col("ids").alias("query_ids"), F.col("matrix").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(max(0, blocks.count() - 1)))).cast("long").alias("block"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(0, blocks.count() - 1)).cast("long")))
+    sent = asked.select(F.col("ids").alias("query_ids"), F.col("matrix").alias("queries"), every.alias("block"))
     found = blocks.repartition("block").join(sent, "block").select("query_ids", "queries", "ids", "matrix")
     found = found.mapInArrow(_search(width, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
