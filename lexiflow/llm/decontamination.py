@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -213,34 +214,20 @@ def benchmark_matches(
     ship_package(spark)
     keep = [c for c in (keep or docs.columns) if c != "matches"]
     source = docs.select(*dict.fromkeys([*keep, "text"]))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.select(*keep).schema)
-    rows = benchmark.where(F.length(F.trim("text")) > 0).orderBy("item_id", "text").toLocalIterator()
-    result, held = None, []
-
-    def add(result: DataFrame | None, held: list) -> DataFrame:
-        items = _prepare(source, held, rank)
-        found = (source if result is None else result.withColumnRenamed("matches", "_before")).mapInArrow(
-            _find(items, least_cosine, least_coverage, sure_coverage, [*keep] if result is None else [*dict.fromkeys([*keep, "text"]), "_before"]),
-            f"{schema}, matches {_MATCHES}" if result is None else f"{_with_text(source)}, _before {_MATCHES}, matches {_MATCHES}",
-        )
-        return found if result is None else found.withColumn("matches", F.concat("_before", "matches")).drop("_before")
-
-    for row in rows:
-        held.append(row)
-        if len(held) == block:
-            result, held = add(result, held), []
-    if held:
-        result = add(result, held)
-    if result is None:
-        return source.select(*keep, F.array().cast(_MATCHES).alias("matches"))
-    return result.select(*keep, "matches")
-
-
-def _with_text(source: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema)
-
-
-def _prepare(source: DataFrame, rows: list, rank: int) -> Items:
+    usable = benchmark.where(F.length(F.trim("text")) > 0).select("item_id", "text")
+    n_blocks = -(-usable.count() // block)
+    found = source.withColumn("_found", F.array().cast(_MATCHES))
+    for number, held in enumerate(batched(usable.orderBy("item_id", "text").toLocalIterator(), block), 1):
+        # The text goes on only while more items are to be looked for.
+        columns = source.columns if number < n_blocks else keep
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.select(*columns).schema)
+        search = _find(_prepare(source, held, rank), least_cosine, least_coverage, sure_coverage, [*columns, "_found"])
+        matched = found.mapInArrow(search, f"{schema}, _found {_MATCHES}, matches {_MATCHES}")
+        found = matched.select(*columns, F.concat("_found", "matches").alias("_found"))
+    return found.select(*keep, F.col("_found").alias("matches"))
+
+
+def _prepare(source: DataFrame, rows: tuple, rank: int) -> Items:
     """Terms, their rarity in all texts and the latent space of one block."""
     texts = pa.array([r["text"] for r in rows], pa.string())
     words, offsets = _words(texts)

@@ -42,11 +42,12 @@ def share_targets(sizes: list[int], weights: list[float], total: float, most_rep
 
 def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their words sum to
-    ``budget``, or as close below it as the lengths allow.
+    ``budget``, or stay so little below it that no other document fits.
 
-    The bulk is taken in proportion, which keeps the mix of lengths. The
-    remaining words are found exactly by dynamic programming over reachable
-    sums, held as the bits of one integer."""
+    The bulk is taken in proportion, which keeps the mix of lengths. Dynamic
+    programming over reachable sums, held as the bits of one integer, then
+    brings the documents left over as close to the remaining words as they
+    can come."""
     total = int((lengths * counts).sum())
     taken = np.zeros(len(lengths), np.int64)
     if total == 0 or budget <= 0:

@@ -150,7 +150,7 @@ def document_toxicity(spark, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, most_rows: int = 15_000) -> DataFrame:
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, most_rows: int = 15_000) -> DataFrame:
     """``docs`` without the texts that score ``threshold`` or more.
 
     ``labels`` has ``doc_id`` and ``label``. All columns stay, whatever their
