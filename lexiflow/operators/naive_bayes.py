@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiflow.operators.features import MAX_BROADCAST_BUCKETS
+from lexiflow.session import materialize
 
 # A classifier with more distinct labels than this is refused.
 MAX_CLASSES = 10_000
@@ -99,7 +100,7 @@ def fit(documents: DataFrame, features: DataFrame, width: int, smoothing: float
     labels = [float(r.label) for r in counts]
     n_total = sum(r.n for r in counts)
     n_classes = len(labels)
-    totals = class_totals(features).persist()
+    totals = materialize(class_totals(features))
     per_class = {r.label: r for r in totals.groupBy("label").agg(
         F.sum("weight_sum").alias("s"), F.min("weight_sum").alias("lo")
     ).collect()}

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ from lexiflow.operators.features import (
     split_part,
     train_test,
 )
-from lexiflow.session import fresh_folder, read_table, spread
+from lexiflow.session import fresh_folder, materialize, read_table, spread
 from lexiflow.sources import labelled_csv
 
 NARROW_WIDTH = 3000
@@ -135,14 +134,14 @@ def tfidf(
 ) -> FeatureSet:
     """Hash ``tokens`` of every row of ``docs`` into ``width`` buckets and
     weight by IDF (optional), then optionally scale each row to unit length.
-    Columns of ``docs`` other than the tokens are carried onto every feature
-    row.
+    Feature rows carry the key, the label and the split of their document,
+    never its text.
 
     ``idf_on="all"`` fits IDF on every row; ``idf_on="train"`` fits it on
     rows whose ``split`` is ``train`` only, so no test statistics leak into
     the weights (buckets unseen in training get ``ln(N + 1)``)."""
-    carry = [c for c in docs.columns]
-    tf = hashed_term_frequency(docs, tokens, width, carry, variant).persist(StorageLevel.MEMORY_AND_DISK)
+    carry = [c for c in docs.columns if c in (key, "label", "split")]
+    tf = materialize(hashed_term_frequency(docs, tokens, width, carry, variant))
     fitted = None
     if idf and idf_on == "train":
         train_docs = docs.where(F.col("split") == "train")
@@ -251,12 +250,12 @@ def evaluate_split(fs: FeatureSet, show: int = 20) -> DataFrame:
     the first ``show`` test predictions (smallest keys first). Raises on a one-class train side or
     an empty test side."""
     key = fs.key
-    docs = fs.documents.persist(StorageLevel.MEMORY_AND_DISK)
+    docs = materialize(fs.documents.select(*(c for c in fs.documents.columns if c in (key, "label", "split"))))
     train_docs = docs.where(F.col("split") == "train")
     test_docs = docs.where(F.col("split") == "test")
     model = nb.fit(train_docs, fs.features.where(F.col("split") == "train"), fs.width)
     predicted = nb.predict(model, test_docs, fs.features.where(F.col("split") == "test"), key)
-    preview = predicted.orderBy(key).limit(show).persist()
+    preview = materialize(predicted.orderBy(key).limit(show))
     if preview.count() == 0:
         raise ValueError("the test side is empty")
     preview.show(show, truncate=False)
@@ -337,7 +336,7 @@ def linear_svm_model(spark: SparkSession, data_dir: str, width: int = SVM_WIDTH)
     """bucket, weight: non-zero weights of a linear SVM (no intercept, L2
     0.01) fitted on all valid lines' normalised TF-IDF features."""
     vectors, buckets = svm_vectors(_lines_for_svm(spark, data_dir), width)
-    model = linear.fit_linear_svm(linear.right_sized(vectors))
+    model = linear.fit_linear_svm(materialize(vectors))
     return linear.weight_table(spark, model.coefficients, buckets)
 
 
@@ -345,7 +344,7 @@ def svm_raw_margins(spark: SparkSession, data_dir: str, width: int = SVM_WIDTH)
     """line_id, label, margin of every valid line under the SVM fitted on
     all lines."""
     vectors, _ = svm_vectors(_lines_for_svm(spark, data_dir), width)
-    vectors = linear.right_sized(vectors)
+    vectors = materialize(vectors)
     model = linear.fit_linear_svm(vectors)
     return linear.raw_margin(model, vectors).select("line_id", "label", "margin")
 
@@ -354,12 +353,12 @@ def svm_experiment(docs: DataFrame, width: int = SVM_WIDTH) -> DataFrame:
     """Fit on the train side (IDF on all rows), score the test side by raw
     margin and report F1 at every margin threshold with the ROC area."""
     vectors, _ = svm_vectors(docs, width)
-    vectors = linear.right_sized(vectors)
+    vectors = materialize(vectors)
     model = linear.fit_linear_svm(vectors.where(F.col("split") == "train"))
     scored = linear.raw_margin(model, vectors.where(F.col("split") == "test")).select(
         F.lit("svm").alias("run_id"), "label", F.col("margin").alias("score")
     )
-    counts = ev.score_counts(scored).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = materialize(ev.score_counts(scored))
     f1 = ev.f1_by_threshold(counts)
     area = ev.roc_area(counts).select("run_id", "roc_area")
     sizes = vectors.agg(
@@ -415,7 +414,7 @@ def word2vec_feature_sets(spark: SparkSession, data_dir: str, vector_size: int =
 
 def _w2v_train_test(spark: SparkSession, data_dir: str):
     sets = word2vec_feature_sets(spark, data_dir).withColumn("features", array_to_vector("vector"))
-    sets = sets.persist(StorageLevel.MEMORY_AND_DISK)
+    sets = materialize(sets)
     return sets.where(F.col("split") == "train"), sets.where(F.col("split") == "test")
 
 

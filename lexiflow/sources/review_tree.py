@@ -139,7 +139,7 @@ def read_review_folder(spark: SparkSession, root_path: str) -> DataFrame:
     raw = spark.read.text(f"{root_path.rstrip('/')}/*/*", wholetext=True).select(
         F.col("value").alias("text"), F.col("_metadata.file_path").alias("_uri")
     )
-    rel = F.substring_index(F.url_decode(F.col("_uri")), base + "/", -1)
+    rel = F.substring_index(F.url_decode(F.replace(F.col("_uri"), F.lit("+"), F.lit("%2B"))), base + "/", -1)
     parts = F.split(rel, "/", -1)
     root_name = base.rsplit("/", 1)[-1]
     return (

@@ -116,3 +116,17 @@ def test_read_stop_list(spark, scratch_dir):
         fh.write("the\r\nit\tis\r\n rather\r\n\r\ndon't")
     words = [r.word for r in read_stop_list(spark, path).collect()]
     assert words == ["the", "it\tis", " rather", "", "don't"]
+
+
+def test_weights_cover_files_that_arrive_between_runs(spark, scratch_dir):
+    from lexiflow.plans import prepared
+
+    def add(first, last):
+        rows = [(i, "f.csv", i, f'"good film {i}",{i % 2}') for i in range(first, last)]
+        frame = spark.createDataFrame(rows, "line_id long, file_name string, line_no int, line string")
+        frame.write.mode("append").parquet(f"{scratch_dir}/csv_lines.parquet")
+
+    add(0, 10)
+    assert prepared.tfidf_weights(spark, scratch_dir).select("line_id").distinct().count() == 10
+    add(10, 25)
+    assert prepared.tfidf_weights(spark, scratch_dir).select("line_id").distinct().count() == 25

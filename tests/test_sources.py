@@ -96,7 +96,8 @@ def test_read_review_folder(spark, scratch_dir):
     root = os.path.join(scratch_dir, "train")
     # Made-up review files, including ones the scan must leave out.
     files = {"pos/1_9.txt": "Great\r\nfilm", "neg/2_1.txt": "Bad film", "neg/old/3_2.txt": "deep",
-             "notes.txt": "root file", "neg/.4_1.txt.swp": "hidden", "pos/5 8.txt": "space name"}
+             "notes.txt": "root file", "neg/.4_1.txt.swp": "hidden", "pos/5 8.txt": "space name",
+             "pos/a+b_9.txt": "plus name"}
     for rel, text in files.items():
         path = os.path.join(root, rel)
         os.makedirs(os.path.dirname(path), exist_ok=True)
@@ -104,7 +105,7 @@ def test_read_review_folder(spark, scratch_dir):
             fh.write(text)
     got = {r.doc_id: (r.class_dir, r.text, r.label) for r in review_tree.read_review_folder(spark, root).collect()}
     assert got == {"pos/1_9.txt": ("pos", "Great\r\nfilm", 1.0), "neg/2_1.txt": ("neg", "Bad film", 0.0),
-                   "pos/5 8.txt": ("pos", "space name", 1.0)}
+                   "pos/5 8.txt": ("pos", "space name", 1.0), "pos/a+b_9.txt": ("pos", "plus name", 1.0)}
     with pytest.raises(FileNotFoundError):
         review_tree.read_review_folder(spark, os.path.join(scratch_dir, "missing"))
 
