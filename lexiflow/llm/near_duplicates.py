@@ -26,6 +26,7 @@ from lexiflow.llm.graph import connected_components
 from lexiflow.llm.groups import SETS, confirmed_links, in_block_pairs, spanning_links, whole_groups
 from lexiflow.llm.storage import stored
 from lexiflow.llm.words import distinct_per_text, mix, shingles, small_batches, word_hashes
+from lexiflow.operators.skew import lookup_split_hot
 from lexiflow.session import read_table, ship_package
 
 POSITIONS, INDEXED, CHUNKS = 128, 64, 11
@@ -181,6 +182,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
             F.min("row_key").alias("row_key"),
             F.first("n_shingles").alias("n_shingles"),
             F.first("signature").alias("signature"),
+            F.count(F.lit(1)).alias("copies"),
         ),
         "nodes",
     )
@@ -191,7 +193,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
         .withColumn("shared", F.count(F.lit(1)).over(by_key))
         .where("shared > 1")
     )
-    keyed = stored(keyed, "keys").join(nodes.drop("first_id", "row_key"), "node")
+    keyed = stored(keyed, "keys").join(nodes.drop("first_id", "row_key", "copies"), "node")
     # Four standard deviations of the share of equal positions below the threshold.
     share = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / POSITIONS) ** 0.5
     alike = in_block_pairs(keyed, "key", "node", "shared", 4000).mapInArrow(_alike(share, percent / 100), "a long, b long")
@@ -212,9 +214,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
         .select("node", F.coalesce("component_id", "first_id").alias("component_id"), F.coalesce("component", "node").alias("group_no")),
         "labelled",
     )
+    # A text with very many copies, or none at all, must not fill one task.
+    rows = sketches.select("doc_id", "row_key", "n_shingles", "node")
+    copies = nodes.select("node", F.col("copies").alias("n"))
+    grouped = lookup_split_hot(rows.where("node is not null"), labelled, "node", copies)
     return (
-        sketches.select("doc_id", "row_key", "n_shingles", "node")
-        .join(labelled, "node", "left")
+        grouped.unionByName(rows.where("node is null"), allowMissingColumns=True)
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))
         .select(
             "doc_id",
