@@ -79,7 +79,7 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = BLANKS
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
-_CHUNK = 22
+_CHUNK = 16
 
 
 def word_hashes(column: pa.Array, gaps: np.ndarray = BLANKS) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +138,7 @@ def distinct_per_text(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarr
     return (np.concatenate(kept) if kept else values[:0]), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
 
 
-def small_batches(batches, column: str, most: int = 1 << 23):
+def small_batches(batches, column: str, most: int = 1 << 20):
     """Cut record batches so that the texts of each part take about ``most``
     bytes at most; one longer text stays whole. It bounds a task's memory
     whatever the lengths of the texts."""
