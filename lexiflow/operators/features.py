@@ -13,11 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiflow.functions.hashing import hashed_counts
-
 # A bucket table (one row per bucket) is broadcast when the bucket count is
 # at most this; beyond it the join is left to the planner.
 MAX_BROADCAST_BUCKETS = 1 << 21
@@ -36,15 +35,37 @@ def hashed_term_frequency(
 ) -> DataFrame:
     """Long-form term counts: ``keep`` columns, bucket, tf.
 
-    Tokens are hashed and counted inside each row (see
-    :mod:`lexiflow.functions.hashing`), then exploded, so this is a narrow
-    transformation. Rows without tokens produce no output rows.
+    ``variant`` names the bucket of a term: ``murmur3`` is that of
+    ``ml.feature.HashingTF``, ``spark`` is ``pmod(hash(term), width)``. Tokens
+    are counted inside each row and then exploded, so this is a narrow
+    transformation that stays in the JVM. Rows without tokens produce no
+    output rows.
     """
-    counted = df.select(*keep, hashed_counts(tokens, width, variant).alias("_c"))
-    return counted.select(
-        *keep,
-        F.inline(F.arrays_zip(F.col("_c.buckets").alias("bucket"), F.col("_c.counts").alias("tf"))),
-    )
+    if width < 1:
+        raise ValueError("width must be positive")
+    words = F.coalesce(tokens, F.array().cast("array<string>"))
+    if variant == "murmur3":
+        staged = df.select(*keep, words.alias("_tokens"))
+        vectors = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=width).transform(staged)
+        counted = vectors.select(*keep, F.unwrap_udt("_tf").alias("_v"))
+        pairs = F.arrays_zip(F.col("_v.indices").alias("bucket"), F.col("_v.values").cast("array<bigint>").alias("tf"))
+    elif variant == "spark":
+        # Equal buckets stand side by side once sorted; each run of them is one count.
+        hashed = F.array_sort(F.transform(words, lambda t: F.pmod(F.hash(t), F.lit(width))))
+        staged = df.select(*keep, hashed.alias("_b"))
+        places = F.sequence(F.lit(0), F.size("_b"))
+        is_start = lambda i: (i == 0) | (i == F.size("_b")) | (F.get("_b", i) != F.get("_b", i - 1))
+        counted = staged.where(F.size("_b") > 0).select("*", F.filter(places, is_start).alias("_s"))
+        runs = F.slice("_s", 1, F.size("_s") - 1)
+        pairs = F.transform(
+            runs,
+            lambda start, i: F.struct(
+                F.get("_b", start).alias("bucket"), (F.get("_s", i + 1) - start).cast("bigint").alias("tf")
+            ),
+        )
+    else:
+        raise ValueError(f"unknown hash variant {variant!r}")
+    return counted.select(*keep, F.inline(pairs))
 
 
 def fit_idf(long_tf: DataFrame, documents: DataFrame) -> DataFrame:

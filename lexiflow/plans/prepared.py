@@ -541,10 +541,8 @@ def class_indicative_terms(spark: SparkSession, data_dir: str, width: int = NARR
     terms = vocab.term_counts(valid_lines(spark, data_dir).select(
         F.array_join(whitespace_tokens(F.col("comments")), " ").alias("comments")
     ))
-    with_bucket = terms.select(
-        "term", "n_lines",
-        F.get(hashed_counts_single(F.col("term"), width), 0).alias("bucket"),
-    ).join(F.broadcast(ratios) if width <= MAX_BROADCAST_BUCKETS else ratios, "bucket")
+    hashed = hashed_term_frequency(terms, F.array("term"), width, ["term", "n_lines"])
+    with_bucket = hashed.drop("tf").join(F.broadcast(ratios) if width <= MAX_BROADCAST_BUCKETS else ratios, "bucket")
     per_class = []
     for i, label in enumerate(model.labels):
         best = with_bucket.orderBy(F.col(f"_r{i}").desc(), F.col("term")).limit(top)
@@ -557,10 +555,3 @@ def class_indicative_terms(spark: SparkSession, data_dir: str, width: int = NARR
     for df in per_class[1:]:
         out = out.unionByName(df)
     return out
-
-
-def hashed_counts_single(term: Column, width: int) -> Column:
-    """The bucket of one term (standard MurmurHash3) as a one-element array."""
-    from lexiflow.functions.hashing import hashed_counts
-
-    return hashed_counts(F.array(term), width)["buckets"]

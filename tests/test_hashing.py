@@ -1,61 +1,43 @@
+import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from lexiflow.functions.hashing import buckets_of, hashed_counts, murmur3_32
+from lexiflow.operators.features import hashed_term_frequency
 
-TERMS = ["", "a", "ab", "abc", "abcd", "abcde", "héllo wörld", "日本語テキスト", "😀x", "the quick brown fox"]
+DOCS = [
+    ["the", "quick", "", "the", "héllo", "a", "abcde", "the"], [], [""], None,
+    ["日本語テキスト", "😀x", "a", "ab", "abc", "abcd", "a"],
+]
 
 
-def test_standard_murmur3_known_values():
-    assert murmur3_32(["hello"], "murmur3", seed=0)[0] == 613153351
-    assert murmur3_32([""], "murmur3", seed=0)[0] == 0
+def _counts(spark, width, variant):
+    rows = spark.createDataFrame(list(enumerate(DOCS)), "id long, w array<string>")
+    return rows, hashed_term_frequency(rows, F.col("w"), width, ["id"], variant)
 
 
-def test_spark_variant_equals_sql_hash(spark):
-    rows = spark.createDataFrame([(t,) for t in TERMS], "t string").select(F.hash("t").alias("h")).collect()
-    assert [r.h for r in rows] == list(murmur3_32(TERMS, "spark"))
+@pytest.mark.parametrize("width", [3, 3000])
+def test_counts_equal_ml_hashing_tf(spark, width):
+    rows, counts = _counts(spark, width, "murmur3")
+    vectors = HashingTF(inputCol="w", outputCol="v", numFeatures=width).transform(rows.where("w is not null"))
+    expected = {(r.id, int(i), int(n)) for r in vectors.collect() for i, n in zip(r.v.indices, r.v.values)}
+    assert {tuple(r) for r in counts.collect()} == expected
 
 
-def test_counts_equal_ml_hashing_tf(spark):
-    docs = [["the", "quick", "", "the", "héllo", "a", "abcde", "the"], [], [""], None]
-    df = spark.createDataFrame([(d,) for d in docs], "w array<string>")
-    vectors = HashingTF(inputCol="w", outputCol="v", numFeatures=3000).transform(df.where("w is not null"))
-    ours = df.select(hashed_counts(F.col("w"), 3000).alias("c")).collect()
-    for v, c in zip(vectors.collect(), ours[:3]):
-        assert list(v.v.indices) == c.c.buckets
-        assert list(v.v.values) == [float(x) for x in c.c.counts]
-    assert ours[3].c is None or ours[3].c.buckets is None
+@pytest.mark.parametrize("width", [3, 1 << 20])
+def test_counts_equal_grouped_sql_hash(spark, width):
+    rows, counts = _counts(spark, width, "spark")
+    bucket = F.expr(f"pmod(hash(t), {width})").alias("bucket")
+    expected = rows.select("id", F.explode("w").alias("t")).groupBy("id", bucket).count()
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_buckets_are_non_negative():
-    b = buckets_of(TERMS * 10, 7)
-    assert b.min() >= 0 and b.max() < 7
+def test_counting_runs_no_python(spark):
+    for variant in ("murmur3", "spark"):
+        plan = _counts(spark, 3000, variant)[1]._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "Arrow" not in plan
 
 
-def test_chunked_counting_matches_single_pass(spark, monkeypatch):
-    from lexiflow.functions import hashing
-
-    # Made-up token arrays, large enough to span several chunks.
-    docs = [[f"w{(i * 7 + j) % 50}" for j in range(i % 13)] for i in range(200)] + [None, []]
-    df = spark.createDataFrame([(d,) for d in docs], "w array<string>")
-    whole = [r.c for r in df.select(hashed_counts(F.col("w"), 97).alias("c")).collect()]
-    monkeypatch.setattr(hashing, "TOKENS_PER_CHUNK", 5)
-    chunks = [hashing._count_rows([d or [] for d in docs[k:k + 3]], 97, "murmur3") for k in range(0, 200, 3)]
-    flat_b = [b for bs, _ in chunks for b in bs]
-    assert [r.buckets if r is not None else None for r in whole][:200] == flat_b[:200]
-
-
-def test_udf_function_chunk_boundaries(monkeypatch):
-    import pandas as pd
-
-    from lexiflow.functions import hashing
-
-    docs = [["a", "b", "a"], None, [], ["c"] * 7, ["a"], ["d", "e"]]
-    fn = hashing._UDFS["murmur3"].func
-    whole = fn(pd.Series(docs, dtype=object), pd.Series([11] * len(docs)))
-    monkeypatch.setattr(hashing, "TOKENS_PER_CHUNK", 2)
-    chunked = fn(pd.Series(docs, dtype=object), pd.Series([11] * len(docs)))
-    assert whole["buckets"].tolist() == chunked["buckets"].tolist()
-    assert whole["counts"].tolist() == chunked["counts"].tolist()
-    assert chunked["buckets"][1] is None and chunked["buckets"][2] == []
-    assert sum(chunked["counts"][3]) == 7
+def test_unknown_settings_are_refused(spark):
+    for width, variant in ((0, "murmur3"), (10, "md5")):
+        with pytest.raises(ValueError):
+            _counts(spark, width, variant)
