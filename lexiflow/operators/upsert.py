@@ -1,9 +1,9 @@
 """Keeping a cleaned corpus current as new file versions arrive.
 
 The state is a Parquet table keyed by ``doc_id`` holding the newest version
-seen of every file under the root (documents and non-documents alike), so
+seen of every file (documents and non-documents alike), so
 that the newest ``modified_at`` wins whatever the arrival order, and a file
-whose newest version is misplaced or unreadable is remembered as such and
+whose newest version is misplaced, unreadable or in another root is remembered as such and
 left out of the corpus. Each merge writes a new version of the table below
 the state folder (never rewriting the version it reads), which makes a merge
 safe to retry: merging the same batch again produces the same table. Each
@@ -66,14 +66,13 @@ class PreparedCorpusState:
     def changes(self, batch: DataFrame) -> DataFrame:
         """State rows for the doc_ids whose newest version in ``batch`` is
         newer than the stored one, cleaned when they are documents."""
-        under = batch.where(F.col("path").startswith(self.root + "/"))
-        newest = review_tree.current_versions(under).drop("n_versions", "n_rows")
+        newest = review_tree.current_versions(batch).drop("n_versions", "n_rows")
         stored = self.table().select("doc_id", F.col("modified_at").alias("_stored"))
         newer = newest.join(stored, "doc_id", "left").where(
             F.col("_stored").isNull() | (F.col("modified_at") > F.col("_stored"))
         )
         parts = F.split("path", "/", -1)
-        is_doc = (F.size(parts) == 3) & F.col("body").isNotNull()
+        is_doc = (F.size(parts) == 3) & (F.get(parts, 0) == self.root) & F.col("body").isNotNull()
         staged = newer.select(
             "doc_id",
             "modified_at",

@@ -86,14 +86,15 @@ def current_file_versions(spark: SparkSession, data_dir: str, state: str | None
 
 def label_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """doc_id, root, class_dir, label for every current file in a class folder."""
-    return review_tree.labelled_files(current_files(spark, data_dir))
+    return review_tree.labelled_files(review_tree.current_versions(scan_log(spark, data_dir), ["doc_id", "path"]))
 
 
 def document_counts_by_class(spark: SparkSession, data_dir: str, root: str = "train") -> DataFrame:
     """Documents per class folder with its label, plus a total row."""
-    return review_tree.document_counts_by_class(
-        review_tree.tree_documents(current_files(spark, data_dir), root), root
-    )
+    # Counting needs to know that a text exists, not the text.
+    readable = F.when(F.col("body").isNotNull(), F.lit(""))
+    current = review_tree.current_versions(scan_log(spark, data_dir).withColumn("body", readable))
+    return review_tree.document_counts_by_class(review_tree.tree_documents(current, root), root)
 
 
 # --- text stages -----------------------------------------------------------

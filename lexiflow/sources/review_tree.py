@@ -20,15 +20,17 @@ from pyspark.sql import functions as F
 SCAN_LOG_COLUMNS = ["doc_id", "path", "movie_id", "body", "modified_at", "listed_at"]
 
 
-def current_versions(scan_log: DataFrame) -> DataFrame:
+def current_versions(scan_log: DataFrame, columns: list[str] = SCAN_LOG_COLUMNS) -> DataFrame:
     """Per ``doc_id`` the row with the greatest ``modified_at`` (a version
     listed late never replaces a newer one), plus ``n_versions`` (distinct
-    ``modified_at`` values) and ``n_rows`` (rows, re-scans included).
+    ``modified_at`` values) and ``n_rows`` (rows, re-scans included). Only
+    ``columns`` are read and shuffled; leave out ``body`` where no text is needed.
 
     One hash aggregation keyed by ``doc_id``; ``max_by`` is combined map-side,
     so re-scans of a hot file collapse before the shuffle.
     """
-    payload = F.struct(*[F.col(c) for c in SCAN_LOG_COLUMNS if c != "doc_id"])
+    values = [c for c in columns if c != "doc_id"]
+    payload = F.struct(*values)
     agg = scan_log.groupBy("doc_id").agg(
         F.max_by(payload, F.col("modified_at")).alias("v"),
         F.count_distinct("modified_at").alias("n_versions"),
@@ -36,26 +38,12 @@ def current_versions(scan_log: DataFrame) -> DataFrame:
     )
     return agg.select(
         "doc_id",
-        *[F.col(f"v.{c}").alias(c) for c in SCAN_LOG_COLUMNS if c != "doc_id"],
+        *[F.col(f"v.{c}").alias(c) for c in values],
         "n_versions",
         "n_rows",
     )
 
 
-def upsert_versions(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge new scan rows into a current-state table keyed by ``doc_id``.
-
-    The newest ``modified_at`` wins whatever the arrival order; merging the
-    same batch twice changes nothing because repeats of a version are
-    identical rows and only add to ``n_rows`` once per merge input.
-    """
-    cols = ["doc_id"] + [c for c in SCAN_LOG_COLUMNS if c != "doc_id"]
-    merged = state.select(*cols).unionByName(batch.select(*cols))
-    return current_versions(merged.dropDuplicates(["doc_id", "modified_at"])).drop(
-        "n_versions", "n_rows"
-    )
-
-
 def path_parts(path: Column) -> Column:
     return F.split(path, "/", -1)
 

@@ -239,3 +239,35 @@ def test_frequent_stems_match_brute_force(spark):
             assert s not in got
     assert set(got) <= set(df)
     assert got["ten"] == 10 and "nine" not in got and "dup" not in got
+
+
+def _moved_file(spark, folder):
+    """A file seen in ``train`` and later in ``test``, and one that stays."""
+    rows = [
+        (1, "train/pos/1_9.txt", None, "good film", "2026-01-01 00:00:00"),
+        (2, "train/neg/2_1.txt", None, "bad film", "2026-01-01 00:00:00"),
+        (1, "test/pos/1_9.txt", None, "good film", "2026-08-01 00:00:00"),
+    ]
+    scan = spark.createDataFrame(rows, "doc_id long, path string, movie_id long, body string, at string")
+    at = F.to_timestamp("at")
+    scan.select("*", at.alias("modified_at"), at.alias("listed_at")).drop("at").write.parquet(f"{folder}/review_files.parquet")
+    spark.createDataFrame([(1, "the")], "entry_no int, word string").write.parquet(f"{folder}/stop_words.parquet")
+
+
+def test_file_moved_to_another_root_leaves_the_corpus(spark, scratch_dir):
+    from lexiflow.plans import corpus
+    from lexiflow.streaming import jobs
+
+    _moved_file(spark, scratch_dir)
+    for job in (corpus.clean_corpus, corpus.prepared_corpus_upsert, jobs.streaming_corpus_ingest):
+        assert [r.doc_id for r in job(spark, scratch_dir).collect()] == [2], job.__name__
+    terms = {r.term: r.df for r in jobs.streaming_document_frequency(spark, scratch_dir).collect()}
+    assert terms == {"bad": 1, "film": 1}
+
+
+def test_folder_labels_read_no_text(spark, scratch_dir):
+    from lexiflow.plans import corpus
+
+    _moved_file(spark, scratch_dir)
+    plan = corpus.label_from_folder(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "path" in plan and "body" not in plan
