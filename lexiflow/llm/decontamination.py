@@ -209,12 +209,14 @@ def benchmark_matches(
     order, or ``least_coverage`` of them and ``sure_coverage`` of its last
     sentence. Null or empty texts match nothing; items without words are
     ignored; repeated rows are matched alike. Items are taken ``block`` at a
-    time, so that what is sent to tasks is bounded."""
+    time, so that what is sent to tasks is bounded, and never more than
+    ``rank``, so that the latent space holds each of them exactly."""
     spark = docs.sparkSession
     ship_package(spark)
     keep = [c for c in (keep or docs.columns) if c != "matches"]
     source = docs.select(*dict.fromkeys([*keep, "text"]))
     usable = benchmark.where(F.length(F.trim("text")) > 0).select("item_id", "text")
+    block = min(block, rank)
     n_blocks = -(-usable.count() // block)
     found = source.withColumn("_found", F.array().cast(_MATCHES))
     for number, held in enumerate(batched(usable.orderBy("item_id", "text").toLocalIterator(), block), 1):

@@ -63,3 +63,12 @@ def test_benchmark_passages_are_found_and_clean_texts_stay(spark):
     assert {r["doc_id"] for r in clean.collect()} == {*range(60), None, 300}
     assert without_benchmark_passages(docs, benchmark.limit(0)).count() == len(rows)
     assert without_benchmark_passages(docs.limit(0), benchmark).count() == 0
+
+
+def test_every_copy_is_found_among_many_items(spark):
+    rng = random.Random(8)
+    words = [f"word{i}" for i in range(3000)]
+    items = [" ".join(rng.choices(words, k=30)) + "." for _ in range(1100)]
+    docs = spark.createDataFrame([(i, f"{' '.join(rng.choices(words, k=50))} {t}") for i, t in enumerate(items)], "doc_id long, text string")
+    found = benchmark_matches(docs, spark.createDataFrame([*enumerate(items)], "item_id long, text string"), ["doc_id"]).collect()
+    assert sum([m["item_id"] for m in r["matches"]] == [r["doc_id"]] for r in found) == 1100
