@@ -2,13 +2,16 @@
 
 Benchmark items become TF-IDF vectors over their own terms, weighted by how
 rare a term is in all documents. A distributed randomised SVD gives the latent
-space. Each document is read in overlapping windows; windows close to an item
-in that space are candidates, and a longest common subsequence of words with
-the item, which edits and paraphrases leave long, decides.
+space, with a direction for every item, so that no item is blurred by others.
+Each document is read in overlapping sections fitted to the items' length.
+Sections close enough to an item in that space to hold the passage are
+candidates, and a longest common subsequence of words with the item, which
+edits and paraphrases leave long, decides.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,26 +27,28 @@ from lexiflow.llm.storage import stored
 from lexiflow.llm.words import MARKS, small_batches, word_hashes
 from lexiflow.session import read_table, ship_package
 
-WINDOW, STRIDE = 24, 8
+ROOM, STRIDE = 24, 8
 _MATCHES = "array<struct<item_id:long,cosine:double,coverage:double,answer:double>>"
 
 
 @dataclass
 class Items:
-    """One block of benchmark items: their words, terms and latent vectors."""
+    """The benchmark items of one latent space: their words, terms and vectors."""
 
     ids: list[int]
     words: list[np.ndarray]
     answers: list[np.ndarray]
     terms: np.ndarray
-    rarity: np.ndarray | None = None
-    latent: np.ndarray | None = None
-    items: np.ndarray | None = None
+    rarity: np.ndarray
+    numbers: list[np.ndarray]
+    latent: np.ndarray
+    items: np.ndarray
 
-    def term_numbers(self, words: np.ndarray) -> np.ndarray:
-        """The number of each word among the terms, or their count if it is none."""
-        at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
-        return np.where(self.terms[at] == words, at, len(self.terms))
+
+def _term_numbers(terms: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The number of each word among ``terms``, or their count if it is none."""
+    at = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
+    return np.where(terms[at] == words, at, len(terms))
 
 
 def _answer(text: str) -> str:
@@ -70,22 +75,22 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(pc.utf8_lower(texts), MARKS)
 
 
-def _term_counts(items: Items):
+def _term_counts(terms: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(items.terms) + 1, np.int64)
+        counts = np.zeros(len(terms) + 1, np.int64)
         for batch in small_batches(batches, "text"):
-            counts += np.bincount(items.term_numbers(_words(batch.column("text"))[0]), minlength=len(counts))
+            counts += np.bincount(_term_numbers(terms, _words(batch.column("text"))[0]), minlength=len(counts))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts)), pa.int32()), pa.array(counts)], ["term", "count"])
 
     return run
 
 
-def _vectors(items: Items, numbers: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+def _vectors(rarity: np.ndarray, numbers: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Terms and TF-IDF weights of each list of term numbers, of length 1."""
     out = []
     for number in numbers:
         term, times = np.unique(number, return_counts=True)
-        weight = times * items.rarity[term]
+        weight = times * rarity[term]
         out.append((term, weight / max(np.linalg.norm(weight), 1e-12)))
     return out
 
@@ -124,68 +129,109 @@ def latent_terms(passages: DataFrame, terms: int, rank: int, passes: int = 2, se
     return basis @ turn[:, ::-1][:, :rank]
 
 
-def _find(items: Items, least_cosine: float, least_coverage: float, sure_coverage: float, columns: list[str]):
+def _least_scores(items: Items, needed: np.ndarray) -> np.ndarray:
+    """The lowest score against each item of a section that holds ``needed`` of
+    its words: that of its commonest ones, with some room for rounding."""
+    out = np.zeros(len(needed))
+    for i, number in enumerate(items.numbers):
+        term, times = np.unique(number, return_counts=True)
+        norm = np.linalg.norm(times * items.rarity[term])
+        out[i] = np.sort(items.rarity[number] ** 2)[: needed[i]].sum() / max(norm, 1e-12)
+    return out * (1 - 1e-4)
+
+
+def _needed(length: int, share: float) -> int:
+    """The fewest of ``length`` words that make up ``share`` of them."""
+    return max(1, math.ceil(length * share - 1e-9))
+
+
+def _best_cosine(items: Items, item: int, number: np.ndarray) -> float:
+    """The latent cosine of an item and the nearest stretch of its length."""
+    size = min(len(items.words[item]), len(number))
+    near = np.append(items.latent @ items.items[item], 0.0) * items.rarity
+    best = 0.0
+    for first in range(len(number) - size + 1):
+        term, times = np.unique(number[first : first + size], return_counts=True)
+        best = max(best, float(times @ near[term] / max(np.linalg.norm(times * items.rarity[term]), 1e-12)))
+    return min(best, 1.0)
+
+
+def _near_items(items: Items, needed: np.ndarray, least: np.ndarray, number: np.ndarray, offsets: np.ndarray):
+    """Pairs of a section of a text and an item that it may hold, as
+    (text, start, end, item).
+
+    Sections overlap by the longest stretch that is compared with an item, so
+    each such stretch lies in one of them. A section's image is the sum of its
+    distinct terms. The latent space holds every item exactly, so no section
+    with enough of an item's words scores below ``least``."""
+    none = len(items.terms)
+    latent = (items.latent * items.rarity[:-1, None]).astype(np.float32)
+    step = _stretch(max(map(len, items.words)))
+    per_text = np.where(np.diff(offsets) > 0, np.maximum(1, -(-np.diff(offsets) // step) - 1), 0)
+    text = np.repeat(np.arange(len(per_text)), per_text)
+    start = offsets[text] + step * (np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text))
+    end = np.minimum(start + 2 * step, offsets[text + 1])
+    for first in range(0, len(text), 64):
+        part = slice(first, first + 64)
+        size = end[part] - start[part]
+        section = np.repeat(np.arange(len(size)), size)
+        at = np.arange(len(section)) + np.repeat(start[part] - np.cumsum(size) + size, size)
+        holds = np.zeros((len(size), none + 1), bool)
+        holds[section, number[at]] = True
+        section, term = np.nonzero(holds[:, :none])
+        if not len(term):
+            continue
+        used, begins = np.unique(section, return_index=True)
+        image = np.add.reduceat(latent[term], begins, axis=0)
+        for s, i in zip(*np.nonzero(image @ items.items.T >= least), strict=True):
+            s = used[s]
+            if holds[s, items.numbers[i]].sum() >= needed[i]:
+                yield int(text[first + s]), int(start[first + s]), int(end[first + s]), int(i)
+
+
+def _stretch(length: int) -> int:
+    """Words of a text that are compared at once with an item of ``length`` words."""
+    return 2 * length + ROOM
+
+
+def _matches(items: Items, needed: np.ndarray, least: np.ndarray, sure_coverage: float, words: np.ndarray, offsets: np.ndarray):
+    """The items of one latent space in each text."""
+    found: dict[int, dict[int, tuple]] = {}
+    number = _term_numbers(items.terms, words)
+    for text, start, end, i in _near_items(items, needed, least, number, offsets):
+        item, answer = items.words[i], items.answers[i]
+        if found.get(text, {}).get(i, (0, 0.0))[1] == 1 or common_subsequence(item, words[start:end]) < needed[i]:
+            continue
+        width = _stretch(len(item))
+        for a in range(start, max(start, end - width) + STRIDE, STRIDE):
+            region = words[a : min(a + width, end)]
+            common = common_subsequence(item, region)
+            if common < needed[i]:
+                continue
+            coverage = common / len(item)
+            answered = common_subsequence(answer, region) / max(1, len(answer))
+            best = found.get(text, {}).get(i, (0, 0.0, 0.0))
+            if (coverage >= sure_coverage or answered >= sure_coverage) and (coverage, answered) > best[1:3]:
+                found.setdefault(text, {})[i] = (a, coverage, answered, min(a + width, end))
+    return {
+        text: {i: (items.ids[i], _best_cosine(items, i, number[a:b]), coverage, answered) for i, (a, coverage, answered, b) in held.items()}
+        for text, held in found.items()
+    }
+
+
+def _find(spaces: list[Items], least_coverage: float, sure_coverage: float, columns: list[str]):
     """Add the matches of each text to its row."""
-    lengths = np.array([len(w) for w in items.words])
-    item_terms = [items.term_numbers(w) for w in items.words]
-    known, none = items.rarity[:-1], len(items.terms)
-    latent = np.vstack([items.latent * known[:, None], np.zeros(items.latent.shape[1])]).astype(np.float32)
-    square = (items.rarity**2).astype(np.float64)
-
-    def windows(words: np.ndarray, offsets: np.ndarray):
-        """Windows with enough weight on benchmark terms to be candidates."""
-        number = items.term_numbers(words)
-        both = np.concatenate([[0], np.cumsum(square[number])])
-        inside = np.concatenate([[0], np.cumsum(np.where(number < none, square[number], 0))])
-        count = np.diff(offsets)
-        per_text = np.where(count > 0, np.maximum(1, -(-(count - WINDOW) // STRIDE) + 1), 0)
-        text = np.repeat(np.arange(len(count)), per_text)
-        start = offsets[text] + STRIDE * (np.arange(per_text.sum()) - np.repeat(np.cumsum(per_text) - per_text, per_text))
-        end = np.minimum(start + WINDOW, offsets[text + 1])
-        norm = both[end] - both[start]
-        # The projection is no longer than the part on benchmark terms.
-        kept = inside[end] - inside[start] >= least_cosine**2 * norm
-        return number, text[kept], start[kept], end[kept], np.sqrt(norm[kept])
-
-    def matches(words: np.ndarray, offsets: np.ndarray) -> dict[int, dict[int, tuple]]:
-        number, text, start, end, norm = windows(words, offsets)
-        found: dict[int, dict[int, tuple]] = {}
-        none_found, marked = (0, 0.0, 0.0, 0.0), np.zeros(none + 1, bool)
-        for first in range(0, len(text), 1024):
-            part = slice(first, first + 1024)
-            at = start[part, None] + np.arange(WINDOW)
-            inside = at < end[part, None]
-            used = np.where(inside, number[np.where(inside, at, 0)], none)
-            image = np.zeros((len(used), latent.shape[1]), np.float32)
-            for i in range(WINDOW):
-                image += latent[used[:, i]]
-            cosine = image @ items.items.T / np.maximum(norm[part, None], 1e-12)
-            for w, i in zip(*np.nonzero(cosine >= least_cosine), strict=True):
-                t, reach = int(text[first + w]), int(lengths[i])
-                if found.get(t, {}).get(int(i), none_found)[2] >= sure_coverage:
-                    continue
-                a, b = max(offsets[t], start[first + w] - reach), min(offsets[t + 1], end[first + w] + reach)
-                region, seen = words[a:b], number[a:b]
-                marked[seen] = True
-                possible = marked[item_terms[i]].sum() / reach
-                marked[seen] = False
-                if possible < least_coverage:  # too few of its words occur, in whatever order
-                    continue
-                coverage = common_subsequence(items.words[i], region) / reach
-                if coverage < least_coverage:
-                    continue
-                answer = common_subsequence(items.answers[i], region) / max(1, len(items.answers[i]))
-                if coverage >= sure_coverage or answer >= sure_coverage:
-                    row = (items.ids[i], float(cosine[w, i]), coverage, answer)
-                    best = found.setdefault(t, {})
-                    best[int(i)] = max(best.get(int(i), row), row, key=lambda r: (r[2], r[1]))
-        return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("cosine", pa.float64()), ("coverage", pa.float64()), ("answer", pa.float64())]))
+        needed = [np.array([_needed(len(w), least_coverage) for w in items.words]) for items in spaces]
+        least = [_least_scores(items, n) for items, n in zip(spaces, needed, strict=True)]
         for batch in small_batches(batches, "text"):
-            found = matches(*_words(batch.column("text")))
-            rows = [[dict(zip(("item_id", "cosine", "coverage", "answer"), r, strict=True)) for r in found.get(t, {}).values()] for t in range(batch.num_rows)]
+            words, offsets = _words(batch.column("text"))
+            rows: list[list[dict]] = [[] for _ in range(batch.num_rows)]
+            for items, n, low in zip(spaces, needed, least, strict=True):
+                for text, held in _matches(items, n, low, sure_coverage, words, offsets).items():
+                    rows[text] += [dict(zip(("item_id", "cosine", "coverage", "answer"), r, strict=True)) for r in held.values()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(rows, kind)], [*columns, "matches"])
 
     return run
@@ -196,7 +242,6 @@ def benchmark_matches(
     benchmark: DataFrame,
     keep: list[str] | None = None,
     rank: int = 256,
-    least_cosine: float = 0.55,
     least_coverage: float = 0.6,
     sure_coverage: float = 0.8,
     block: int = 2000,
@@ -209,53 +254,52 @@ def benchmark_matches(
     order, or ``least_coverage`` of them and ``sure_coverage`` of its last
     sentence. Null or empty texts match nothing; items without words are
     ignored; repeated rows are matched alike. Items are taken ``block`` at a
-    time, so that what is sent to tasks is bounded, and never more than
-    ``rank``, so that the latent space holds each of them exactly."""
+    time, so that what is sent to tasks is bounded, and at most ``rank`` share
+    a latent space, which therefore holds each of them exactly."""
     spark = docs.sparkSession
     ship_package(spark)
     keep = [c for c in (keep or docs.columns) if c != "matches"]
     source = docs.select(*dict.fromkeys([*keep, "text"]))
     usable = benchmark.where(F.length(F.trim("text")) > 0).select("item_id", "text")
-    block = min(block, rank)
     n_blocks = -(-usable.count() // block)
     found = source.withColumn("_found", F.array().cast(_MATCHES))
     for number, held in enumerate(batched(usable.orderBy("item_id", "text").toLocalIterator(), block), 1):
         # The text goes on only while more items are to be looked for.
         columns = source.columns if number < n_blocks else keep
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.select(*columns).schema)
-        search = _find(_prepare(source, held, rank), least_cosine, least_coverage, sure_coverage, [*columns, "_found"])
+        search = _find(_prepare(source, held, rank), least_coverage, sure_coverage, [*columns, "_found"])
         matched = found.mapInArrow(search, f"{schema}, _found {_MATCHES}, matches {_MATCHES}")
         found = matched.select(*columns, F.concat("_found", "matches").alias("_found"))
     return found.select(*keep, F.col("_found").alias("matches"))
 
 
-def _prepare(source: DataFrame, rows: tuple, rank: int) -> Items:
-    """Terms, their rarity in all texts and the latent space of one block."""
-    texts = pa.array([r["text"] for r in rows], pa.string())
-    words, offsets = _words(texts)
+def _prepare(source: DataFrame, rows: tuple, rank: int) -> list[Items]:
+    """The latent spaces of one block, each of at most ``rank`` items of similar
+    length, with terms weighted by their rarity in all texts."""
+    words, offsets = _words(pa.array([r["text"] for r in rows], pa.string()))
     last, ends = _words(pa.array([_answer(r["text"]) for r in rows], pa.string()))
-    full = [i for i in range(len(rows)) if offsets[i + 1] > offsets[i]]
-    items = Items(
-        [rows[i]["item_id"] for i in full],
-        [words[offsets[i] : offsets[i + 1]] for i in full],
-        [last[ends[i] : ends[i + 1]] for i in full],
-        np.unique(words) if len(words) else np.zeros(1, np.uint64),
-    )
-    counts = np.zeros(len(items.terms) + 1)
-    found = source.select("text").mapInArrow(_term_counts(items), "term int, count long")
+    terms = np.unique(words) if len(words) else np.zeros(1, np.uint64)
+    counts = np.zeros(len(terms) + 1)
+    found = source.select("text").mapInArrow(_term_counts(terms), "term int, count long")
     for row in found.groupBy("term").agg(F.sum("count").alias("count")).collect():
         counts[row["term"]] = row["count"]
-    # Words outside the benchmark are as rare as its rarest.
-    items.rarity = np.log((counts.sum() + 2) / (counts + 1))
-    items.rarity[-1] = items.rarity[:-1].max()
-    vectors = _vectors(items, [items.term_numbers(w) for w in items.words])
-    passages = source.sparkSession.createDataFrame(
-        [(t.tolist(), w.tolist()) for t, w in vectors] or [([], [])], "term array<int>, weight array<double>"
-    )
-    items.latent = latent_terms(stored(passages, "passages"), len(items.terms), min(rank, len(items.terms)))
-    images = np.array([w @ items.latent[t] for t, w in vectors]).reshape(len(vectors), -1)
-    items.items = (images / np.maximum(np.linalg.norm(images, axis=1, keepdims=True), 1e-12)).astype(np.float32)
-    return items
+    rarity = np.log((counts.sum() + 2) / (counts + 1))
+    full = sorted((i for i in range(len(rows)) if offsets[i + 1] > offsets[i]), key=lambda i: offsets[i + 1] - offsets[i])
+    spaces = []
+    for part in batched(full, rank):
+        held = [words[offsets[i] : offsets[i + 1]] for i in part]
+        own = np.unique(np.concatenate(held))
+        # Words outside the space are as rare as the benchmark's rarest.
+        weight = np.append(rarity[np.searchsorted(terms, own)], rarity[:-1].max())
+        numbers = [_term_numbers(own, w) for w in held]
+        vectors = _vectors(weight, numbers)
+        passages = source.sparkSession.createDataFrame([(t.tolist(), w.tolist()) for t, w in vectors], "term array<int>, weight array<double>")
+        latent = latent_terms(stored(passages, "passages"), len(own), min(len(part), len(own)))
+        images = np.array([w @ latent[t] for t, w in vectors])
+        images = (images / np.maximum(np.linalg.norm(images, axis=1, keepdims=True), 1e-12)).astype(np.float32)
+        answers = [last[ends[i] : ends[i + 1]] for i in part]
+        spaces.append(Items([rows[i]["item_id"] for i in part], held, answers, own, weight, numbers, latent, images))
+    return spaces
 
 
 def document_benchmark_matches(spark, data_dir: str) -> DataFrame:

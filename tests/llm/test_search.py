@@ -72,3 +72,19 @@ def test_every_copy_is_found_among_many_items(spark):
     docs = spark.createDataFrame([(i, f"{' '.join(rng.choices(words, k=50))} {t}") for i, t in enumerate(items)], "doc_id long, text string")
     found = benchmark_matches(docs, spark.createDataFrame([*enumerate(items)], "item_id long, text string"), ["doc_id"]).collect()
     assert sum([m["item_id"] for m in r["matches"]] == [r["doc_id"]] for r in found) == 1100
+
+
+def test_long_items_are_found_with_many_words_replaced(spark):
+    rng = random.Random(9)
+    words = [f"word{i}" for i in range(3000)]
+    fill = lambda n: " ".join(rng.choices(words, k=n))
+    rows, items = [], []
+    for i in range(100):  # made-up edits: 20 of 55 words are other ones, the last sentence stays
+        body, answer = rng.choices(words, k=50), fill(5)
+        items.append((i, f"{' '.join(body)}. {answer}"))
+        for at in rng.sample(range(50), 20):
+            body[at] = f"other{rng.randrange(3000)}"
+        rows.append((i, f"{fill(100)} {' '.join(body)}. {answer} {fill(100)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = benchmark_matches(docs, spark.createDataFrame(items, "item_id long, text string"), ["doc_id"]).collect()
+    assert sum([m["item_id"] for m in r["matches"]] == [r["doc_id"]] for r in found) == 100
