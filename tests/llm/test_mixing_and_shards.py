@@ -81,3 +81,14 @@ def test_shards_are_even_and_keep_copies_together(spark, scratch_dir):
 def test_no_documents_give_no_shards(spark, scratch_dir):
     spark.createDataFrame([], DOCS).write.parquet(f"{scratch_dir}/documents.parquet")
     assert document_shards(spark, scratch_dir).count() == 0
+
+
+def test_copies_stay_together_when_every_text_has_one(spark, scratch_dir):
+    rows = [(i, "held by a third" if i < 800 else f"pair {i // 2}", "s", None) for i in range(2400)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{scratch_dir}/documents.parquet")
+    shards = defaultdict(set)
+    for r in document_shards(spark, scratch_dir).collect():
+        shards[r["text_crc32"]].add(r["shard"])
+    common = shards.pop(zlib.crc32(b"held by a third"))
+    together = sum(len(s) == 1 for s in shards.values())
+    assert len(common) <= 9 and together >= 0.95 * 800, (len(common), together)
