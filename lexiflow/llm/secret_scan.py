@@ -1,7 +1,7 @@
 """Secrets in texts: fixed patterns, and incompressible strings near sensitive words.
 
 Keys and tokens are random, so they do not compress; names, words and paths
-do. Each candidate near a sensitive word is compressed with zstandard after
+do. Each candidate before or after a sensitive word is compressed with zstandard after
 the text around it and a dictionary of common identifiers. The bytes it adds
 to that, set against its length, measure how new it is.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame
 from lexiflow.llm.words import small_batches
 from lexiflow.session import read_table, ship_package
 
+# Long names reach a novelty of 0.88, so what looks like one must add more.
+NAME_MARGIN = 0.15
 KINDS = ("assign", "access", "hex", "novel")
 _FLAGS = re.ASCII | re.IGNORECASE
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", _FLAGS)
@@ -57,8 +60,14 @@ def novelty(candidate: str, before: str, after: str = "") -> float:
 
 
 def _looks_random(text: str) -> bool:
-    """Mixed letters and digits with many distinct characters, as in keys."""
-    return any(c.isdigit() for c in text) and any(c.isalpha() for c in text) and len(set(text)) >= 8
+    """Letters, with or without digits, and many distinct characters, as in keys."""
+    return any(c.isalpha() for c in text) and len(set(text)) >= 8
+
+
+def _like_a_name(text: str) -> bool:
+    """Letters alone whose case changes seldom, as in long words and joined names."""
+    changes = sum(a.isupper() != b.isupper() for a, b in pairwise(text))
+    return not any(c.isdigit() for c in text) and changes < 0.3 * len(text)
 
 
 def find_spans(text: str, least_novelty: float = 0.75, reach: int = 64) -> list[tuple[int, int, str]]:
@@ -66,24 +75,25 @@ def find_spans(text: str, least_novelty: float = 0.75, reach: int = 64) -> list[
     then by kind. Offsets count code points.
 
     ``assign``, ``access`` and ``hex`` are the fixed patterns. ``novel`` is a
-    string of 16 characters or more within ``reach`` characters after a
-    sensitive word that overlaps none of those and whose novelty is at least
-    ``least_novelty``."""
+    string of 16 characters or more within ``reach`` characters before or after
+    a sensitive word that overlaps none of those and whose novelty is at least
+    ``least_novelty``, or ``NAME_MARGIN`` more if it could be a name."""
     found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     new = []
-    words = [m.end() for m in SENSITIVE.finditer(text)]
+    words = [m.span() for m in SENSITIVE.finditer(text)]
     if words:
-        ends = np.array(words)
+        starts, ends = np.array(words).T
         for m in CANDIDATE.finditer(text):
-            at = int(np.searchsorted(ends, m.start(), "right")) - 1
-            near = ends[at] if at >= 0 else -reach - 1
-            if m.start() - near > reach or not _looks_random(m[0]):
+            before, after = np.searchsorted(ends, m.start(), "right") - 1, np.searchsorted(starts, m.end())
+            near = before >= 0 and m.start() - ends[before] <= reach or after < len(starts) and starts[after] - m.end() <= reach
+            if not near or not _looks_random(m[0]):
                 continue
             if any(a < m.end() and m.start() < b for a, b, _ in found):
                 continue
-            if novelty(m[0], text[max(0, m.start() - 512) : m.start()], text[m.end() : m.end() + 512]) >= least_novelty:
+            least = least_novelty + (NAME_MARGIN if _like_a_name(m[0]) else 0)
+            if novelty(m[0], text[max(0, m.start() - 512) : m.start()], text[m.end() : m.end() + 512]) >= least:
                 new.append((m.start(), m.end(), "novel"))
     return sorted(found + new, key=lambda x: (x[0], KINDS.index(x[2])))
 

@@ -48,6 +48,17 @@ def test_random_strings_are_new_and_names_are_not(spark):
     assert found == {1: [RANDOM_KEY], 2: [], None: [], 3: []}
 
 
+def test_keys_without_digits_and_before_their_label():
+    rng = random.Random(11)
+    # Keys made up for the test.
+    keys = ["".join(rng.choices(string.ascii_letters, k=20)) for _ in range(100)]
+    text = "Please store the following {} in the vault of the team and tell nobody else."
+    found = lambda part: [text[a:b] for text in [text.format(part)] for a, b, _ in find_spans(text)]
+    assert sum(found(f"token {key}") == [key] for key in keys) >= 95
+    assert found(f"{RANDOM_KEY} (the private one)") == [RANDOM_KEY]
+    assert found("token HttpServletRequestWrapper") == found("getAuthenticationTokenProvider key") == []
+
+
 def test_coded_blocks_return_their_tokens():
     rng = np.random.default_rng(9)
     for n in (0, 1, LANES, 3 * CHECKPOINT_ROWS * LANES + 17):
