@@ -33,9 +33,9 @@ class PieceEncoder:
 
     Such a tokenizer never joins what precedes a run of white space with the
     run, so a text can be cut before each run. Pieces repeat a lot; each
-    distinct one is encoded once and remembered, up to ``most`` pieces."""
+    distinct one is encoded once and remembered, in about ``most`` bytes."""
 
-    def __init__(self, tokenizer_json: str, most: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, most: int = 1 << 26):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer_json), most
@@ -43,6 +43,7 @@ class PieceEncoder:
 
     def clear(self) -> None:
         self.known: dict[str, int] = {}
+        self.held = 0
         self.ids, self.ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,12 +51,12 @@ class PieceEncoder:
         data, offsets = text_bytes(texts)
         if len(data) == 0:
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
-        cuts = _piece_starts(data, offsets)
+        cuts = piece_starts(data, offsets)
         pieces = pa.Array.from_buffers(
             pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data))]
         ).dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
-        if len(self.known) > self.most:
+        if self.held > self.most:
             self.clear()
         new = [p for p in distinct if p not in self.known]
         if new:
@@ -63,6 +64,7 @@ class PieceEncoder:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
             self.ends.append(self.ends[-1][-1] + np.cumsum([len(x) for x in found]))
             self.ids.append(np.fromiter((i for x in found for i in x), np.int32))
+            self.held += sum(map(len, new)) + 150 * len(new)
         self.ids, self.ends = [np.concatenate(self.ids)], [np.concatenate(self.ends)]
         entry = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
         entry = entry[pieces.indices.to_numpy()]
@@ -72,7 +74,7 @@ class PieceEncoder:
         return ids, total[np.searchsorted(cuts, offsets)]
 
 
-def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Ends of texts and starts of white space after other characters."""
     blank = BLANKS[data]
     cut = np.zeros(len(data) + 1, bool)
@@ -91,7 +93,7 @@ def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _tokenize(tokenizer_json, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer = PieceEncoder(tokenizer_json.value), zstandard.ZstdCompressor(level=1)
-        for batch in small_batches(batches, "text", 1 << 24):
+        for batch in small_batches(batches, "text"):
             ids, offsets = encoder.encode(batch.column("text"))
             packed = [packer.compress(np.append(ids[a:b], end_id).astype("<u4").tobytes()) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(packed, pa.binary())], ["doc_id", "text_key", "ids"])
