@@ -22,12 +22,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiflow.llm.storage import stored
+from lexiflow.llm.storage import most_frequent, stored
 from lexiflow.llm.token_files import default_tokenizer, piece_starts
 from lexiflow.llm.words import small_batches, text_bytes
 from lexiflow.session import read_table, ship_package
 
-HOT_PAIRS = 1 << 20
+HOT_PAIRS = 1 << 19
 _REMEMBERED = 1 << 26  # bytes that a task spends on known pieces, and on known windows
 
 
@@ -318,8 +318,8 @@ def aligned_texts(docs: DataFrame, first_file: str | None = None, second_file: s
         files = spark.sparkContext.broadcast(first.read()), spark.sparkContext.broadcast(second.read())
     aligned = stored(docs.select("doc_id", "text").mapInArrow(_align_texts(*files), _ALIGNED), "aligned-texts")
     counts = stored(pair_counts(aligned), "pair-counts")
-    top = counts.orderBy(F.desc("count"), "pair").limit(hot_pairs).toPandas().sort_values("pair")
-    hot = spark.sparkContext.broadcast([top[c].to_numpy() for c in ("pair", "count", "best")] if len(top) else [np.zeros(1, np.int64)] * 3)
+    top = most_frequent(counts, "count", hot_pairs).sort_by("pair")
+    hot = spark.sparkContext.broadcast([c.to_numpy() for c in top.columns] if len(top) else [np.zeros(1, np.int64)] * 3)
     linked = stored(aligned.select("row", "pairs", "times").mapInArrow(_sum_frequent(hot), _LINKED), "frequent-links")
     rare = linked.select("row", F.inline(F.arrays_zip(F.col("rare").alias("pair"), F.col("rare_times").alias("times")))).join(counts, "pair")
     rare = rare.groupBy("row").agg(

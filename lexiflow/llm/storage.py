@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,22 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def most_frequent(rows: DataFrame, count: str, most: int) -> pa.Table:
+    """The rows with the greatest ``count``, ``most`` at most, for use in every task.
+
+    All rows from some count on come along, so a key that holds a large share
+    of everything is always among them; a join can serve the others."""
+    level = F.floor(4 * F.log2(count))
+    sizes = rows.where(F.col(count) > 0).groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    least, held = None, 0
+    for row in sizes:  # some hundred levels
+        held += row["count"]
+        if held > most:
+            break
+        least = row["level"]
+    return rows.where(F.col(count) > 0).where(level >= F.lit(least)).toArrow()
+
+
 def numbered(df: DataFrame, *order: str, name: str = "row_no") -> DataFrame:
     """Add the 0-based position of each row in the order of ``order``.
 
