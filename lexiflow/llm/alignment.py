@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -224,10 +225,17 @@ class Aligner:
 _ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs binary, times binary"
 
 
+@lru_cache(maxsize=1)
+def _tools(tokenizer_json: str, model: bytes) -> tuple[PairEncoder, Aligner]:
+    """What a Python worker keeps from task to task, known pieces and windows included."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
+    tokenizers = byte_level(tokenizer_json), piece_level(model)
+    return PairEncoder(*tokenizers), Aligner(*tokenizers)
+
+
 def _align_texts(tokenizer_json, model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = byte_level(tokenizer_json.value), piece_level(model.value)
-        encoder, aligner, packer = PairEncoder(*tokenizers), Aligner(*tokenizers), zstandard.ZstdCompressor(level=1)
+        (encoder, aligner), packer = _tools(tokenizer_json.value, model.value), zstandard.ZstdCompressor(level=1)
         row = TaskContext.get().partitionId() << 33
         for batch in small_batches(batches, "text"):
             n = batch.num_rows

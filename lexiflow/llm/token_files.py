@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -90,9 +91,16 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut).astype(np.int64)
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer_json: str) -> PieceEncoder:
+    """The encoder of a Python worker, with the pieces it knows from earlier tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
+    return PieceEncoder(tokenizer_json)
+
+
 def _tokenize(tokenizer_json, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = PieceEncoder(tokenizer_json.value), zstandard.ZstdCompressor(level=1)
+        encoder, packer = piece_encoder(tokenizer_json.value), zstandard.ZstdCompressor(level=1)
         for batch in small_batches(batches, "text"):
             ids, offsets = encoder.encode(batch.column("text"))
             packed = [packer.compress(np.append(ids[a:b], end_id).astype("<u4").tobytes()) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
