@@ -14,14 +14,12 @@ leaves nothing that later reads would pick up.
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiflow.operators.cleaning import clean_documents
 from lexiflow.sources import review_tree
+from lexiflow.versions import complete_versions, next_version
 
 STATE_SCHEMA = (
     "doc_id bigint, modified_at timestamp, is_document boolean, class_dir string, "
@@ -37,31 +35,12 @@ class PreparedCorpusState:
         self.folder = folder.rstrip("/")
         self.root = root
         self.stop_words = stop_words
-        self.version = self._latest_version()
-
-    def _complete_versions(self) -> dict[int, str]:
-        """Completed version folders by version number."""
-        from lexiflow.session import _fs_and_path
-
-        fs, root = _fs_and_path(self.spark, self.folder)
-        if not fs.exists(root):
-            return {}
-        found: dict[int, str] = {}
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            match = re.fullmatch(r"v(\d+)-[0-9a-f]+", name)
-            if match and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found[int(match.group(1))] = f"{self.folder}/{name}"
-        return found
-
-    def _latest_version(self) -> int:
-        versions = self._complete_versions()
-        return max(versions) if versions else 0
+        self.version = max(complete_versions(spark, self.folder), default=0)
 
     def table(self) -> DataFrame:
         if self.version == 0:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.parquet(self._complete_versions()[self.version])
+        return self.spark.read.parquet(complete_versions(self.spark, self.folder)[self.version])
 
     def changes(self, batch: DataFrame) -> DataFrame:
         """State rows for the doc_ids whose newest version in ``batch`` is
@@ -92,10 +71,8 @@ class PreparedCorpusState:
         changed = self.changes(batch)
         kept = current.join(changed.select("doc_id"), "doc_id", "left_anti")
         merged = kept.unionByName(changed)
-        merged.write.mode("errorifexists").parquet(
-            f"{self.folder}/v{self.version + 1:06d}-{uuid.uuid4().hex}"
-        )
-        self.version += 1
+        merged.write.parquet(next_version(self.spark, self.folder))
+        self.version = max(complete_versions(self.spark, self.folder))
 
     def documents(self) -> DataFrame:
         """doc_id, comments, label, modified_at of every current document."""

@@ -20,7 +20,7 @@ from lexiflow.operators import vocabulary as vocab
 from lexiflow.operators.cleaning import _remove_stop_words, clean_documents
 from lexiflow.session import fresh_folder, materialize, read_table
 from lexiflow.sources import labelled_csv, review_tree
-from lexiflow.sources.stop_list import stop_list_scan
+from lexiflow.sources.stop_list import read_stop_list, stop_list_scan
 
 log = logging.getLogger(__name__)
 
@@ -226,6 +226,23 @@ def build_labelled_corpus(spark: SparkSession, data_dir: str, root: str = "train
     return rows
 
 
+def build_corpus_from_folder(spark: SparkSession, root_path: str, stop_list_path: str, output: str) -> DataFrame:
+    """Build the labelled corpus from the files below ``root_path``.
+
+    Every file directly inside a class folder gives one quoted-text CSV line,
+    cleaned with the stop list of ``stop_list_path`` (one entry per line). The
+    lines replace whatever an earlier build left at ``output``; read them with
+    ``labelled_csv.read_lines``. Returns class_dir, n_documents."""
+    files = review_tree.read_all_files(spark, root_path)
+    docs = clean_documents(files, read_stop_list(spark, stop_list_path), key="path")
+    rows = materialize(docs.select("class_dir", labelled_csv.render_line(F.col("comments"), F.col("label")).alias("line")))
+    labelled_csv.write_lines(rows, output)
+    counts = rows.groupBy("class_dir").agg(F.count(F.lit(1)).alias("n_documents"))
+    for r in counts.orderBy("class_dir").collect():
+        log.info("documents in %s: %d", r.class_dir, r.n_documents)
+    return counts
+
+
 def labelled_csv_roundtrip(spark: SparkSession, data_dir: str, root: str = "train") -> DataFrame:
     """Write the prepared corpus to a fresh folder, read it back with the CSV
     scan and compare: one row per distinct (comments, label) with n_written

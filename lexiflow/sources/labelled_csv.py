@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.session import claim_output
+from lexiflow.versions import newest_version, next_version
 
 # A field made only of characters at or below U+0020 (or nothing).
 _BLANK = r"^[\x00-\x20]*$"
@@ -74,19 +74,21 @@ def render_line(comments: Column, label: Column) -> Column:
 
 
 def write_lines(df: DataFrame, path: str, line_col: str = "line") -> str:
-    """Write one text line per row, no header, as part files under ``path``.
+    """Write one text line per row, no header, as the newest version of the
+    output ``path``, and return the folder of part files.
 
-    Earlier output is replaced only when this run wrote it; any other
-    non-empty folder is refused rather than deleted.
+    :func:`read_lines` reads that version alone, so earlier output, also that
+    of another process, is replaced as soon as this one is complete.
     """
-    mode = claim_output(df.sparkSession, path)
-    df.select(F.col(line_col).alias("value")).write.mode(mode).text(path)
-    return path
+    folder = next_version(df.sparkSession, path)
+    df.select(F.col(line_col).alias("value")).write.text(folder)
+    return folder
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read prepared CSV files as raw lines (the text source has the fixed
-    schema ``value string``). Columns: file_name, line."""
-    return spark.read.text(path).select(
+    schema ``value string``). ``path`` is an output of :func:`write_lines`, or
+    names files from elsewhere. Columns: file_name, line."""
+    return spark.read.text(newest_version(spark, path) or path).select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
     )

@@ -1,19 +1,24 @@
 """Review corpus as a folder tree: ``<root>/<class>/<file>``.
 
-Two ways in:
+Three ways in:
 
+* :func:`read_all_files` lists and reads real files in tasks, hidden and empty
+  ones included, for a build that must hold one row for every file;
 * :func:`read_review_folder` scans real files with Spark's text source (one
-  row per file, whole content), for a tree on shared storage;
+  row per file, whole content), which leaves those out;
 * :func:`current_versions` reduces a file-scan log (one row per version seen
   by a listing, possibly repeated, possibly listed late) to the current state
   of every file, which is the same tree at scale without small-file reads.
 
-Either way, :func:`tree_documents` keeps files sitting directly inside a
+From the log, :func:`tree_documents` keeps files sitting directly inside a
 class folder of the chosen root and :func:`tree_rejects` explains the rest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,3 +146,80 @@ def read_review_folder(spark: SparkSession, root_path: str) -> DataFrame:
             folder_label(F.lit(root_name), F.get(parts, 0)).alias("label"),
         )
     )
+
+
+_READ_BYTES = 1 << 23
+
+
+def list_all_files(spark: SparkSession, root_path: str) -> DataFrame:
+    """Every file directly inside a folder of ``root_path``, hidden and empty
+    ones included: class_dir, file_name, size. Each folder is listed in a task
+    of its own. Raises if the root is missing."""
+    from lexiflow.session import _fs_and_path
+
+    fs, root = _fs_and_path(spark, root_path)
+    if not fs.exists(root):
+        raise FileNotFoundError(root_path)
+    folders = [(s.getPath().getName(),) for s in fs.listStatus(root) if s.isDirectory()]
+    location = _arrow_uri(spark, root_path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        files, base = fs.FileSystem.from_uri(location)
+        for batch in batches:
+            for folder in batch.column("class_dir").to_pylist():
+                found = [f for f in files.get_file_info(fs.FileSelector(f"{base}/{folder}")) if f.type == fs.FileType.File]
+                columns = [pa.array([folder] * len(found), pa.string()), pa.array([f.base_name for f in found], pa.string())]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([f.size for f in found], pa.int64())], ["class_dir", "file_name", "size"])
+
+    listed = spark.createDataFrame(folders, "class_dir string").repartition(max(len(folders), 1), "class_dir")
+    return listed.mapInArrow(run, "class_dir string, file_name string, size long")
+
+
+def _arrow_uri(spark: SparkSession, path: str) -> str:
+    """The address of ``path`` as Arrow's file systems write it."""
+    from lexiflow.session import _fs_and_path
+
+    fs, jpath = _fs_and_path(spark, path)
+    uri = fs.makeQualified(jpath).toUri().toString().rstrip("/")
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri.replace("s3a://", "s3://", 1)
+
+
+def read_all_files(spark: SparkSession, root_path: str, task_bytes: int = 1 << 26) -> DataFrame:
+    """One row for every file directly inside a class folder of ``root_path``,
+    hidden and empty ones included: path (below the root), class_dir, text,
+    label. Bytes that are not UTF-8 become U+FFFD.
+
+    Only the class folder decides the label, whatever lies above it. Files are
+    dealt out so that a task reads about ``task_bytes``."""
+    from lexiflow.session import materialize
+
+    listed = materialize(list_all_files(spark, root_path))
+    total = listed.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("n")).first().n
+    location = _arrow_uri(spark, root_path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        files, base = fs.FileSystem.from_uri(location)
+        paths, texts, held = [], [], 0
+        for batch in batches:
+            for folder, name in zip(batch.column("class_dir").to_pylist(), batch.column("file_name").to_pylist(), strict=True):
+                with files.open_input_file(f"{base}/{folder}/{name}") as file:
+                    texts.append(file.read().decode("utf-8", "replace"))
+                paths.append((folder, name))
+                held += len(texts[-1])
+                if held > _READ_BYTES:
+                    yield rows(paths, texts)
+                    paths, texts, held = [], [], 0
+        if paths:
+            yield rows(paths, texts)
+
+    def rows(paths: list[tuple[str, str]], texts: list[str]) -> pa.RecordBatch:
+        columns = [["/".join(p) for p in paths], [folder for folder, _ in paths], texts]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["path", "class_dir", "text"])
+
+    tasks = max(spark.sparkContext.defaultParallelism, -(-total // task_bytes))
+    read = listed.repartition(tasks, "class_dir", "file_name").mapInArrow(run, "path string, class_dir string, text string")
+    return read.withColumn("label", folder_label(F.lit(""), F.col("class_dir")))
