@@ -244,6 +244,23 @@ def naive_bayes_model(spark: SparkSession, data_dir: str, width: int = NARROW_WI
     return nb.fit(fs.documents, fs.features, width).log_likelihoods()
 
 
+def naive_bayes_cross_validation(
+    spark: SparkSession, data_dir: str, widths=(NARROW_WIDTH, WIDE_WIDTH), smoothings=(0.1, 1.0, 10.0), folds: int = 5
+) -> DataFrame:
+    """Compare bucket counts and smoothings by cross-validation on all valid
+    lines; equal texts share a fold. One row for each setting, ``is_best`` on
+    the one with the most right lines (then the smaller width and smoothing)."""
+    fold = (F.crc32(F.col("comments")) % folds).cast("int").alias("fold")
+    docs = materialize(valid_lines(spark, data_dir).select("line_id", "label", "comments", fold))
+    rows = []
+    for width in widths:
+        found = nb.cross_validate(docs, whitespace_tokens(F.col("comments")), width, list(smoothings), folds)
+        rows += [(width, a, r["n_lines"], r["n_correct"], r["n_correct"] / r["n_lines"], r["worst_fold_accuracy"]) for a, r in zip(smoothings, found, strict=True)]
+    best = min(rows, key=lambda r: (-r[3], r[0], r[1]))
+    schema = "width int, smoothing double, n_lines long, n_correct long, accuracy double, worst_fold_accuracy double, is_best boolean"
+    return spark.createDataFrame([(*r, r is best) for r in rows], schema)
+
+
 def evaluate_split(fs: FeatureSet, show: int = 20) -> DataFrame:
     """Fit Naive Bayes on the train side of a split feature set and report
     n_train, n_test, accuracy and majority_accuracy on the test side. Shows

@@ -13,6 +13,7 @@ from lexiflow.operators.combine import attach_totals
 from lexiflow.operators.features import apply_idf, hashed_term_frequency, train_test
 from lexiflow.plans import corpus
 from lexiflow.plans.prepared import NARROW_WIDTH, FeatureSet, evaluate_split, tfidf, valid_lines
+from lexiflow.session import fresh_folder, materialize
 
 
 def review_features(spark: SparkSession, data_dir: str, root: str = "train", width: int = NARROW_WIDTH) -> FeatureSet:
@@ -60,6 +61,28 @@ def naive_bayes_predictions(spark: SparkSession, data_dir: str, root: str = "tra
     return nb.predict(model, reviews.select("doc_id", "label"), weighted, "doc_id")
 
 
+def held_out_test_report(spark: SparkSession, data_dir: str, width: int = NARROW_WIDTH, model_folder: str | None = None) -> DataFrame:
+    """Train on the tree 'train', save the model with its IDF below
+    ``model_folder``, and judge the saved model on the tree 'test': class_dir,
+    label, n_documents, n_correct, accuracy for each class folder, and for the
+    whole tree where class_dir is null."""
+    folder = model_folder or fresh_folder(spark, "review-model")
+    label = F.when(F.col("class_dir").contains("pos"), 1.0).otherwise(0.0).alias("label")
+    tokens = whitespace_tokens(F.col("comments"))
+    train = materialize(corpus.cleaned(spark, data_dir, "train").select("comments", label))
+    model = nb.from_totals(materialize(nb.training_totals(train, tokens, width)), width)
+    if model is None:
+        raise ValueError("Naive Bayes needs at least two classes in the training set")
+    nb.save(model, folder)
+    test = materialize(corpus.cleaned(spark, data_dir, "test").select("doc_id", "class_dir", "comments", label))
+    judged = nb.classify(nb.load(spark, folder), test, tokens, "doc_id")
+    right = F.count(F.when(F.col("prediction") == F.col("label"), 1))
+    found = judged.rollup("class_dir").agg(F.count(F.lit(1)).alias("n_documents"), right.alias("n_correct"))
+    return found.select(
+        "class_dir", F.when(F.col("class_dir").isNotNull(), label).alias("label"), "n_documents", "n_correct", (F.col("n_correct") / F.col("n_documents")).alias("accuracy")
+    )
+
+
 def prediction_preview(spark: SparkSession, data_dir: str, root: str = "train", rows: int = 20) -> DataFrame:
     """The ``rows`` review predictions with the smallest doc_id."""
     return naive_bayes_predictions(spark, data_dir, root).orderBy("doc_id").limit(rows)
