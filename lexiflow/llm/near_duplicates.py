@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 
 from lexiflow.llm.graph import connected_components
 from lexiflow.llm.groups import SETS, confirmed_links, in_block_pairs, spanning_links, whole_groups
-from lexiflow.llm.storage import stored
+from lexiflow.llm.storage import stored, with_known_keys
 from lexiflow.llm.words import distinct_per_text, mix, shingles, small_batches, word_hashes
 from lexiflow.operators.skew import lookup_split_hot
 from lexiflow.session import read_table, ship_package
@@ -201,7 +201,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     def sets_of(families: DataFrame) -> DataFrame:
         # One text stands for each node, found again by the hash of its id and text.
         known = stored(families.join(nodes.select("node", "row_key"), "node"), "members")
-        full = texts.join(known, "row_key").select("node", "family", "members", "text")
+        full = with_known_keys(texts.select("row_key", "text"), known, "row_key").join(known, "row_key").select("node", "family", "members", "text")
         return full.mapInArrow(_sets(width), SETS)
 
     links = confirmed_links(alike, sets_of, percent)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,28 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def with_known_keys(rows: DataFrame, known: DataFrame, key: str, most_bits: int = 1 << 28) -> DataFrame:
+    """``rows`` without most of those whose hash ``key`` is not in ``known``.
+
+    Used before a join that needs few of many long rows, so that the others are
+    not shuffled. A task holds one bit for each place that a key can take, 32
+    MB at most; keys that share a place with a known one stay, and the join
+    drops them."""
+    bits = 1 << min(max((32 * known.count()).bit_length(), 10), most_bits.bit_length() - 1)
+    place = F.col(key).bitwiseAND(F.lit(bits - 1))
+    found = known.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int({0} & 63))".format(key))).alias("bits")).toArrow()
+    words = np.zeros(bits // 64, np.int64)
+    words[found["word"].to_numpy()] = found["bits"].to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(words)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column(key).to_numpy() & (bits - 1)
+            yield batch.filter(pa.array((shared.value[place >> 6] >> (place & 63) & 1).astype(bool)))
+
+    return rows.mapInArrow(run, rows.schema)
+
+
 def most_frequent(rows: DataFrame, count: str, most: int) -> pa.Table:
     """The rows with the greatest ``count``, ``most`` at most, for use in every task.
 
