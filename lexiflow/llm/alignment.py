@@ -14,6 +14,7 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -106,7 +107,7 @@ class PairEncoder:
             found = tokenizer.encode(new)
             right &= [b"".join(map(tokenizer.tokens.__getitem__, ids)) == w for ids, w in zip(found, whole, strict=True)]
             self.ends[k] = np.append(self.ends[k], self.ends[k][-1] + np.cumsum([len(x) for x in found]))
-            self.ids[k] = np.append(self.ids[k], np.fromiter((i for x in found for i in x), np.int32))
+            self.ids[k] = np.append(self.ids[k], np.fromiter(chain.from_iterable(found), np.int32))
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
         self.held += sum(map(len, whole)) + 150 * len(new)
         self.right = np.append(self.right, right)

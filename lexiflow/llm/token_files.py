@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ class PieceEncoder:
     run, so a text can be cut before each run. Pieces repeat a lot; each
     distinct one is encoded once and remembered, in about ``most`` bytes."""
 
-    def __init__(self, tokenizer_json: str, most: int = 1 << 26):
+    def __init__(self, tokenizer_json: str, most: int = 1 << 27):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer_json), most
@@ -64,7 +65,7 @@ class PieceEncoder:
             found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
             self.ends.append(self.ends[-1][-1] + np.cumsum([len(x) for x in found]))
-            self.ids.append(np.fromiter((i for x in found for i in x), np.int32))
+            self.ids.append(np.fromiter(chain.from_iterable(found), np.int32))
             self.held += sum(map(len, new)) + 150 * len(new)
         self.ids, self.ends = [np.concatenate(self.ids)], [np.concatenate(self.ends)]
         entry = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
