@@ -2,11 +2,9 @@
 F1 at every threshold.
 
 Ranking metrics need running totals in score order. A window ordered over a
-whole run would put that run in one task, so :func:`running_totals` first
-collapses rows to one per distinct score, cuts each run's score range into
-approximately equal-count ranges with ``percentile_approx``, sums each range,
-and adds the running offsets of earlier ranges to running sums taken inside
-each range. Only tables of (run x range) rows are ever ordered as a whole.
+whole run would put that run in one task, so :func:`running_totals` sorts the
+rows of all runs into ranges of similar size, however they spread over runs,
+and carries the totals of earlier ranges into later ones.
 """
 
 from __future__ import annotations
@@ -16,8 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ranges per partition key used by running_totals.
-DEFAULT_RANGES = 64
+from lexiflow.session import materialize
 
 
 def latest_scores(scores: DataFrame) -> DataFrame:
@@ -80,34 +77,34 @@ def running_totals(
     order: str,
     values: Sequence[str],
     descending: bool = False,
-    n_ranges: int = DEFAULT_RANGES,
-    prefix: str = "cum_",
+    n_ranges: int | None = None,
 ) -> DataFrame:
-    """Add ``cum_<value>``: the sum of ``value`` over rows of the same keys
-    whose ``order`` is at or before this row's (inclusive, ties included).
-
-    Distributed as a segmented scan: range cut points per key from
-    ``percentile_approx``, per-range totals, running offsets over the small
-    (key x range) table, and windows partitioned by (key, range).
+    """Add ``cum_<value>``, the sum of ``value`` over rows of the same keys
+    whose ``order`` is at or before this row's (ties included), and
+    ``all_<value>``, the sum over all rows of the same keys.
+
+    The rows are range-partitioned by keys and order together, so one large key
+    spreads over many tasks. Only the totals of each key in each range, about
+    as many rows as there are ranges and keys, are ordered by key. Without
+    ``n_ranges`` Spark chooses the ranges by the size of the data.
     """
-    keys = list(keys)
-    ordered = (-F.col(order)) if descending else F.col(order)
-    staged = df.withColumn("_ok", ordered.cast("double"))
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = staged.groupBy(*keys).agg(F.percentile_approx("_ok", probs, 10_000).alias("_cuts"))
-    staged = staged.join(cuts, keys, "left").withColumn(
-        "_rng", F.size(F.filter("_cuts", lambda c: c < F.col("_ok")))
-    ).drop("_cuts")
-    totals = staged.groupBy(*keys, "_rng").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
-    before = Window.partitionBy(*keys).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, "_rng", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values]
+    keys, by = list(keys), -F.col(order) if descending else F.col(order)
+    placed = df.withColumn("_at", by.cast("double"))
+    bounds = [*keys, "_at"]
+    placed = placed.repartitionByRange(n_ranges, *bounds) if n_ranges else placed.repartitionByRange(*bounds)
+    placed = materialize(placed.withColumn("_range", F.spark_partition_id()))
+    totals = placed.groupBy(*keys, "_range").agg(*[F.sum(v).alias(f"_sum_{v}") for v in values])
+    of_key = Window.partitionBy(*keys)
+    before = of_key.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.select(
+        *keys,
+        "_range",
+        *[F.coalesce(F.sum(f"_sum_{v}").over(before), F.lit(0)).alias(f"_before_{v}") for v in values],
+        *[F.sum(f"_sum_{v}").over(of_key).alias(f"all_{v}") for v in values],
     )
-    within = Window.partitionBy(*keys, "_rng").orderBy("_ok").rangeBetween(Window.unboundedPreceding, 0)
-    out = staged.join(offsets, keys + ["_rng"], "left")
-    for v in values:
-        out = out.withColumn(f"{prefix}{v}", F.sum(v).over(within) + F.col(f"_o_{v}"))
-    return out.drop("_ok", "_rng", *[f"_o_{v}" for v in values])
+    within = Window.partitionBy(*keys, "_range").orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    sums = {f"cum_{v}": F.sum(v).over(within) + F.col(f"_before_{v}") for v in values}
+    return placed.join(earlier, [*keys, "_range"]).withColumns(sums).drop("_at", "_range", *[f"_before_{v}" for v in values])
 
 
 def roc_area(counts: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
@@ -139,9 +136,8 @@ def f1_by_threshold(counts: DataFrame, keys: Sequence[str] = ("run_id",)) -> Dat
     score >= t): ``2TP / (TP + FP + P)``, 0 when that denominator is 0."""
     keys = list(keys)
     cum = running_totals(counts, keys, "score", ["pos", "neg"], descending=True)
-    with_p = cum.join(counts.groupBy(*keys).agg(F.sum("pos").alias("_p")), keys, "left")
-    den = F.col("cum_pos") + F.col("cum_neg") + F.col("_p")
-    return with_p.select(
+    den = F.col("cum_pos") + F.col("cum_neg") + F.col("all_pos")
+    return cum.select(
         *keys,
         F.col("score").alias("threshold"),
         F.when(den > 0, 2.0 * F.col("cum_pos") / den).otherwise(0.0).alias("f1"),
@@ -167,9 +163,8 @@ def binned_roc_area(counts: DataFrame, keys: Sequence[str] = ("run_id",), max_po
     """
     keys = list(keys)
     ranked = running_totals(counts.withColumn("_one", F.lit(1)), keys, "score", ["_one"], descending=True)
-    n_scores = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ns"))
-    group = F.ceil(F.col("_ns") / F.lit(max_points))
-    chunked = ranked.join(n_scores, keys, "left").withColumn(
+    group = F.ceil(F.col("all__one") / F.lit(max_points))
+    chunked = ranked.withColumn(
         "score", F.floor((F.col("cum__one") - 1) / group).cast("double")
     )
     merged = chunked.groupBy(*keys, "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
@@ -178,6 +173,63 @@ def binned_roc_area(counts: DataFrame, keys: Sequence[str] = ("run_id",), max_po
     return roc_area(merged, keys).select(*keys, "n_rows", F.col("roc_area").alias("roc_area_estimate"))
 
 
+def roc_area_differences(scored: DataFrame) -> DataFrame:
+    """Whether two runs rank the reviews that both scored differently by more
+    than chance, for every two runs with two such reviews of each label.
+
+    A review's place in a run is the share of reviews of the other label that
+    the run ranks on the right side of it, ties counting half. The mean place is
+    the ROC area, and the spread of a review's places between both runs gives
+    the standard error of the difference of their areas."""
+    rows = scored.select("run_id", "doc_id", "label", "score").where(F.col("label").isin(0.0, 1.0))
+    other = rows.select(F.col("run_id").alias("run_b"), "doc_id", "label", F.col("score").alias("score_b"))
+    both = rows.join(other, ["doc_id", "label"]).where(F.col("run_id") < F.col("run_b"))
+    side = lambda name, score: F.struct(F.lit(name).alias("side"), F.col(score).alias("score"))
+    both = materialize(
+        both.select(F.col("run_id").alias("run_a"), "run_b", "doc_id", "label", F.inline(F.array(side("a", "score"), side("b", "score_b"))))
+    )
+    keys = ["run_a", "run_b", "side"]
+    cum = running_totals(score_counts(both, keys), keys, "score", ["pos", "neg"])
+    places = cum.select(
+        *keys,
+        "score",
+        ((F.col("cum_neg") - F.col("neg") / 2) / F.col("all_neg")).alias("below"),
+        ((F.col("all_pos") - F.col("cum_pos") + F.col("pos") / 2) / F.col("all_pos")).alias("above"),
+    ).where(F.col("all_pos") > 1).where(F.col("all_neg") > 1)
+    place = F.when(F.col("label") == 1.0, F.col("below")).otherwise(F.col("above"))
+    of = lambda name: F.sum(F.when(F.col("side") == name, F.col("place")))
+    reviews = both.join(places, [*keys, "score"]).withColumn("place", place)
+    reviews = reviews.groupBy("run_a", "run_b", "doc_id", "label").agg(of("a").alias("a"), of("b").alias("b"))
+    positive, gap = F.col("label") == 1.0, F.col("a") - F.col("b")
+    n = lambda of_label: F.count(F.when(of_label, True))
+    spread = lambda of_label: F.var_samp(F.when(of_label, gap)) / n(of_label)
+    found = reviews.groupBy("run_a", "run_b").agg(
+        n(positive).alias("n_positive"),
+        n(~positive).alias("n_negative"),
+        F.avg(F.when(positive, F.col("a"))).alias("roc_area_a"),
+        F.avg(F.when(positive, F.col("b"))).alias("roc_area_b"),
+        F.sqrt(spread(positive) + spread(~positive)).alias("standard_error"),
+    )
+    clearly = F.abs(F.col("roc_area_a") - F.col("roc_area_b")) > 1.96 * F.col("standard_error")
+    return found.withColumn("clearly_different", clearly)
+
+
+def errors_by_rating(latest: DataFrame, files: DataFrame) -> DataFrame:
+    """Error rate of each run per star rating, which the review's file name
+    ``<number>_<rating>.txt`` gives; null where it gives none.
+
+    ``files`` holds ``doc_id, path``, one row for each file."""
+    star = F.regexp_extract(F.col("path"), r"(?:^|/)[0-9]+_([1-9]|10)\.txt\z", 1)
+    ratings = files.select("doc_id", F.when(star != "", star.cast("int")).alias("rating"))
+    rows = latest.where(F.col("label").isNotNull() & F.col("prediction").isNotNull())
+    return (
+        rows.join(ratings, "doc_id", "left")
+        .groupBy("run_id", "rating")
+        .agg(F.count(F.lit(1)).alias("n_scored"), F.count(F.when(F.col("prediction") != F.col("label"), True)).alias("n_wrong"))
+        .withColumn("error_rate", F.col("n_wrong") / F.col("n_scored"))
+    )
+
+
 def accuracy_of(label: Column, prediction: Column) -> Column:
     """Share of rows where ``prediction`` equals ``label`` (aggregate)."""
     return F.avg((prediction == label).cast("double"))

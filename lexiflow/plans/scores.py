@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexiflow.operators import evaluation as ev
 from lexiflow.session import materialize, read_table
+from lexiflow.sources.review_tree import current_versions
 
 
 def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,17 @@ def binned_roc_area(spark: SparkSession, data_dir: str, max_points: int = 1000)
     return ev.binned_roc_area(_counts(spark, data_dir), max_points=max_points)
 
 
+def roc_area_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two runs, whether their ROC areas differ by more than chance."""
+    return ev.roc_area_differences(ev.scored_rows(latest_scores(spark, data_dir)))
+
+
+def errors_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error rate of each run per star rating of the review."""
+    files = current_versions(read_table(spark, data_dir, "review_files"), ["doc_id", "path"])
+    return ev.errors_by_rating(latest_scores(spark, data_dir), files)
+
+
 # --- SQL statements of the same results, for checking with another engine ---
 
 _LATEST = """
@@ -134,3 +146,35 @@ SELECT run_id, CAST(sum(pos + neg) AS BIGINT) AS n_rows,
             ELSE CAST(sum(neg * (above + pos / 2.0)) AS DOUBLE)
                  / (CAST(sum(pos) AS DOUBLE) * CAST(sum(neg) AS DOUBLE)) END AS roc_area_estimate
 FROM cum GROUP BY run_id"""
+
+ROC_AREA_DIFFERENCES_SQL = "WITH" + _LATEST + """,
+scored AS (
+  SELECT * FROM latest WHERE label IN (0, 1) AND score IS NOT NULL AND NOT isnan(score)),
+pairs AS (
+  SELECT a.run_id AS run_a, b.run_id AS run_b, doc_id, a.label, a.score AS sa, b.score AS sb
+  FROM scored a JOIN scored b USING (doc_id) WHERE a.run_id < b.run_id AND a.label = b.label),
+wins AS (
+  SELECT p.run_a, p.run_b, p.doc_id AS pos_doc, n.doc_id AS neg_doc,
+         CASE WHEN p.sa > n.sa THEN 1.0 WHEN p.sa = n.sa THEN 0.5 ELSE 0.0 END::DOUBLE AS wa,
+         CASE WHEN p.sb > n.sb THEN 1.0 WHEN p.sb = n.sb THEN 0.5 ELSE 0.0 END::DOUBLE AS wb
+  FROM pairs p JOIN pairs n ON p.run_a = n.run_a AND p.run_b = n.run_b AND p.label = 1 AND n.label = 0),
+pos AS (SELECT run_a, run_b, avg(wa) AS a, avg(wb) AS b FROM wins GROUP BY run_a, run_b, pos_doc),
+neg AS (SELECT run_a, run_b, avg(wa) - avg(wb) AS w FROM wins GROUP BY run_a, run_b, neg_doc),
+p AS (SELECT run_a, run_b, count(*) AS n_positive, avg(a) AS roc_area_a, avg(b) AS roc_area_b,
+             var_samp(a - b) / count(*) AS v FROM pos GROUP BY run_a, run_b HAVING count(*) > 1),
+n AS (SELECT run_a, run_b, count(*) AS n_negative, var_samp(w) / count(*) AS v
+      FROM neg GROUP BY run_a, run_b HAVING count(*) > 1)
+SELECT run_a, run_b, n_positive, n_negative, roc_area_a, roc_area_b, sqrt(p.v + n.v) AS standard_error,
+       abs(roc_area_a - roc_area_b) > 1.96 * sqrt(p.v + n.v) AS clearly_different
+FROM p JOIN n USING (run_a, run_b)"""
+
+ERRORS_BY_RATING_SQL = "WITH" + _LATEST + """,
+files AS (
+  SELECT doc_id, regexp_extract(max_by(path, modified_at), '(^|/)[0-9]+_([1-9]|10)[.]txt$', 2) AS star
+  FROM review_files GROUP BY doc_id)
+SELECT run_id, TRY_CAST(star AS INTEGER) AS rating, count(*) AS n_scored,
+       count(*) FILTER (WHERE prediction <> label) AS n_wrong,
+       count(*) FILTER (WHERE prediction <> label) / count(*) AS error_rate
+FROM latest LEFT JOIN files USING (doc_id)
+WHERE label IS NOT NULL AND prediction IS NOT NULL
+GROUP BY run_id, rating"""

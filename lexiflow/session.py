@@ -29,19 +29,14 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the reliable checkpoint folder and return a
+    """Write ``df`` once below the shared checkpoint folder and return a
     DataFrame reading it, for a result that feeds several branches of a job.
 
-    Later stages read the written copy instead of recomputing its lineage,
-    and a lost executor costs a re-read, not a recomputation. Without a
-    configured checkpoint folder the result is cached instead."""
-    if _configured_root(df.sparkSession) is None:
-        from pyspark import StorageLevel
-
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.count()
-        return cached
-    return df.checkpoint(eager=True)
+    Later stages read only the columns they need of the written table, Spark
+    knows its size, and a lost executor costs a re-read, not a recomputation."""
+    folder = fresh_folder(df.sparkSession, "reused")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def _configured_root(spark: SparkSession) -> str | None:

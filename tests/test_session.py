@@ -1,18 +1,20 @@
+import pytest
+
 from lexiflow import session
 
 
-def test_materialize_without_checkpoint_folder_caches(spark, monkeypatch):
+def test_reused_results_need_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(session, "_configured_root", lambda s: None)
-    df = spark.range(10)
-    out = session.materialize(df)
-    assert sorted(r.id for r in out.collect()) == list(range(10))
-    assert out.storageLevel.useDisk
+    with pytest.raises(RuntimeError):
+        session.materialize(spark.range(10))
     session.ship_package(spark)  # nothing to ship to, and no error
 
 
-def test_materialize_with_checkpoint_folder(spark):
+def test_materialize_keeps_rows_and_columns(spark):
     out = session.materialize(spark.range(5))
-    assert out.count() == 5
+    assert sorted(r.id for r in out.collect()) == list(range(5))
+    empty = session.materialize(spark.range(5).where("id > 9"))
+    assert empty.columns == ["id"] and empty.count() == 0
 
 
 def test_fresh_folders_are_new_and_owned(spark):
