@@ -21,6 +21,8 @@ from lexiflow.operators.cleaning import clean_documents
 from lexiflow.sources import review_tree
 from lexiflow.versions import complete_versions, next_version
 
+_BATCHES = "batches/_SUCCESS"
+
 STATE_SCHEMA = (
     "doc_id bigint, modified_at timestamp, is_document boolean, class_dir string, "
     "comments string, label double"
@@ -77,3 +79,67 @@ class PreparedCorpusState:
     def documents(self) -> DataFrame:
         """doc_id, comments, label, modified_at of every current document."""
         return self.table().where("is_document").select("doc_id", "comments", "label", "modified_at")
+
+
+class FileVersions:
+    """The newest version of every file, kept from batches of a scan log.
+
+    A merge writes its own batch only, as one row for each file version; the
+    table is put together when it is read. Batches have names, and a name that
+    the table holds is not merged again, so a repeated merge changes nothing.
+    :meth:`compact` joins what many small merges left."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def _parts(self) -> dict[str, set[str]]:
+        """Folders that make up the table, with the batches in each. One whose
+        batches all lie in a later folder no longer counts."""
+        found = complete_versions(self.spark, self.folder, _BATCHES)
+        if not found:
+            return {}
+        names: dict[int, set[str]] = {number: set() for number in found}
+        for row in self.spark.read.parquet(*(f"{path}/batches" for path in found.values())).collect():
+            names[row.number].add(row.batch)
+        parts: dict[str, set[str]] = {}
+        for number in sorted(found, reverse=True):
+            if not any(names[number] <= later for later in parts.values()):
+                parts[found[number]] = names[number]
+        return parts
+
+    def _write(self, rows: DataFrame, batches: set[str]) -> None:
+        path = next_version(self.spark, self.folder)
+        number = int(path.rsplit("/v", 1)[1].split("-")[0])
+        rows.write.parquet(f"{path}/rows")
+        names = self.spark.createDataFrame([(number, b) for b in sorted(batches)], "number int, batch string")
+        names.coalesce(1).write.parquet(f"{path}/batches")
+
+    def _versions(self) -> DataFrame:
+        rows = self.spark.read.parquet(*(f"{path}/rows" for path in self._parts()))
+        return rows.groupBy("doc_id", "modified_at").agg(F.first("file").alias("file"), F.sum("n_rows").alias("n_rows"))
+
+    def merge(self, scan_log: DataFrame, batch: str) -> None:
+        """Add the rows of a scan log, unless ``batch`` was merged before."""
+        if any(batch in names for names in self._parts().values()):
+            return
+        file = F.struct(*(c for c in review_tree.SCAN_LOG_COLUMNS if c not in ("doc_id", "modified_at")))
+        rows = scan_log.groupBy("doc_id", "modified_at").agg(F.first(file).alias("file"), F.count(F.lit(1)).alias("n_rows"))
+        self._write(rows, {batch})
+
+    def compact(self) -> None:
+        """Write all batches as one, for faster reads."""
+        parts = self._parts()
+        if len(parts) > 1:
+            self._write(self._versions(), set().union(*parts.values()))
+
+    def table(self) -> DataFrame:
+        """The scan-log columns of each file's newest version by ``modified_at``,
+        however late it was listed, with ``n_versions`` and ``n_rows``."""
+        newest = self._versions().groupBy("doc_id").agg(
+            F.max_by(F.struct("modified_at", "file"), "modified_at").alias("v"),
+            F.count(F.lit(1)).alias("n_versions"),
+            F.sum("n_rows").alias("n_rows"),
+        )
+        return newest.select("doc_id", "v.modified_at", "v.file.*", "n_versions", "n_rows").select(
+            *review_tree.SCAN_LOG_COLUMNS, "n_versions", "n_rows"
+        )

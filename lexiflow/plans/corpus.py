@@ -18,6 +18,7 @@ from lexiflow.functions.porter import stem_tokens
 from lexiflow.functions.text import alphabetic_tokens, normalise, space_tokens
 from lexiflow.operators import vocabulary as vocab
 from lexiflow.operators.cleaning import _remove_stop_words, clean_documents
+from lexiflow.operators.upsert import FileVersions
 from lexiflow.session import fresh_folder, materialize, read_table
 from lexiflow.sources import labelled_csv, review_tree
 from lexiflow.sources.stop_list import read_stop_list, stop_list_scan
@@ -70,18 +71,13 @@ def corpus_tree_rejects(spark: SparkSession, data_dir: str, root: str = "train",
     return spark.read.parquet(target)
 
 
-def current_file_versions(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
-    """Merge the scan log into a current-state table keyed by doc_id (newest
-    modified_at wins regardless of arrival order) and return it with
-    n_versions and n_rows. The table is written to ``state``; merging the same
-    log again yields the same table."""
-    from lexiflow.session import claim_output
-
-    log_rows = scan_log(spark, data_dir)
-    current = review_tree.current_versions(log_rows)
-    target = state or fresh_folder(spark, "current-files")
-    current.write.mode(claim_output(spark, target)).parquet(target)
-    return spark.read.parquet(target)
+def current_file_versions(spark: SparkSession, data_dir: str, state: str | None = None, batch: str = "review_files") -> DataFrame:
+    """Merge the scan log, as the batch named ``batch``, into the table of
+    current files below ``state`` and return that table: the newest version of
+    each file with n_versions and n_rows. Merging a batch again changes nothing."""
+    files = FileVersions(spark, state or fresh_folder(spark, "current-files"))
+    files.merge(scan_log(spark, data_dir), batch)
+    return files.table()
 
 
 def label_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:

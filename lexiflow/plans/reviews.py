@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from lexiflow.functions.text import whitespace_tokens
 from lexiflow.operators import naive_bayes as nb
+from lexiflow.operators.cleaning import clean_documents
 from lexiflow.operators.combine import attach_totals
 from lexiflow.operators.features import apply_idf, hashed_term_frequency, train_test
 from lexiflow.plans import corpus
 from lexiflow.plans.prepared import NARROW_WIDTH, FeatureSet, evaluate_split, tfidf, valid_lines
 from lexiflow.session import fresh_folder, materialize
+from lexiflow.sources.review_tree import in_class_folder
 
 
 def review_features(spark: SparkSession, data_dir: str, root: str = "train", width: int = NARROW_WIDTH) -> FeatureSet:
@@ -43,22 +45,40 @@ def review_tree_to_accuracy(spark: SparkSession, data_dir: str, root: str = "tra
     return evaluate_split(fs)
 
 
-def naive_bayes_predictions(spark: SparkSession, data_dir: str, root: str = "train", width: int = NARROW_WIDTH) -> DataFrame:
-    """doc_id, label, prediction, probability for every cleaned review,
-    scored by Naive Bayes trained on all valid prepared lines. Review
-    features use the prepared lines' IDF; buckets no prepared line holds get
-    ``ln(N + 1)``."""
+def _predicted(spark: SparkSession, data_dir: str, reviews: DataFrame, width: int) -> DataFrame:
+    """Add ``prediction`` and ``probability`` to cleaned ``reviews`` (``doc_id,
+    comments``), by Naive Bayes trained on all valid prepared lines. Terms get the
+    prepared lines' IDF; buckets no prepared line holds get ``ln(N + 1)``."""
     lines = valid_lines(spark, data_dir).select("line_id", "comments", "label")
     train = tfidf(lines, whitespace_tokens(F.col("comments")), width)
     train.documents = train.documents.drop("comments")
     model = nb.fit(train.documents, train.features, width)
-    idf = train.idf
     n_lines = lines.agg(F.count(F.lit(1)).alias("_n"))
-    reviews = corpus.cleaned(spark, data_dir, root).select("doc_id", "comments", "label")
     review_tf = hashed_term_frequency(reviews, whitespace_tokens(F.col("comments")), width, ["doc_id"])
     review_tf = attach_totals(review_tf, n_lines)
-    weighted = apply_idf(review_tf, idf, width, missing_idf=F.log(F.col("_n") + 1.0)).drop("_n")
-    return nb.predict(model, reviews.select("doc_id", "label"), weighted, "doc_id")
+    weighted = apply_idf(review_tf, train.idf, width, missing_idf=F.log(F.col("_n") + 1.0)).drop("_n")
+    return nb.predict(model, reviews.drop("comments"), weighted, "doc_id")
+
+
+def naive_bayes_predictions(spark: SparkSession, data_dir: str, root: str = "train", width: int = NARROW_WIDTH) -> DataFrame:
+    """doc_id, label, prediction, probability for every cleaned review,
+    scored by Naive Bayes trained on all valid prepared lines."""
+    reviews = corpus.cleaned(spark, data_dir, root).select("doc_id", "comments", "label")
+    return _predicted(spark, data_dir, reviews, width)
+
+
+def movie_reception_report(spark: SparkSession, data_dir: str, width: int = NARROW_WIDTH) -> DataFrame:
+    """How each movie is received: its reviews under all roots and class
+    folders, unlabelled ones included, and how many of them the model of
+    :func:`naive_bayes_predictions` takes for positive. Reviews of unknown
+    movies share the row whose movie_id is null."""
+    files = in_class_folder(corpus.current_files(spark, data_dir)).where(F.col("body").isNotNull())
+    texts = files.select("doc_id", "movie_id", F.col("body").alias("text"))
+    reviews = materialize(clean_documents(texts, corpus.stop_words(spark, data_dir)).select("doc_id", "movie_id", "comments"))
+    found = _predicted(spark, data_dir, reviews, width).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.count(F.when(F.col("prediction") == 1.0, True)).alias("n_positive")
+    )
+    return found.withColumn("positive_share", F.col("n_positive") / F.col("n_reviews"))
 
 
 def held_out_test_report(spark: SparkSession, data_dir: str, width: int = NARROW_WIDTH, model_folder: str | None = None) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from lexiflow.operators import cleaning
 from lexiflow.operators import vocabulary as vocab
-from lexiflow.operators.upsert import PreparedCorpusState
-from lexiflow.plans import corpus
+from lexiflow.operators.upsert import FileVersions, PreparedCorpusState
+from lexiflow.plans import corpus, reviews
 from lexiflow.sources import stop_list
+from lexiflow.sources.review_tree import current_versions, in_class_folder
 from porter_loop import stem as loop_stem
 
 STOP = ["the", "a", "is", "not", "don't", "act", "it\tis", "", "The"]
@@ -271,3 +272,30 @@ def test_folder_labels_read_no_text(spark, scratch_dir):
     _moved_file(spark, scratch_dir)
     plan = corpus.label_from_folder(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
     assert "path" in plan and "body" not in plan
+
+
+def test_file_versions_merge_once_and_survive_compaction(spark, data_root, scratch_dir):
+    log = spark.read.parquet(os.path.join(data_root, "sf0.001", "review_files.parquet"))
+    late = F.col("listed_at") >= F.lit("2026-07-01").cast("timestamp")
+    files = FileVersions(spark, os.path.join(scratch_dir, "files"))
+    # The later part first: a version that is listed late must not win.
+    files.merge(log.where(late), "second half")
+    files.merge(log.where(~late), "first half")
+    files.merge(log.where(~late), "first half")
+    expected = sorted(map(repr, current_versions(log).collect()))
+    assert sorted(map(repr, files.table().collect())) == expected
+    files.compact()
+    files.merge(log.where(late), "second half")
+    assert len(files._parts()) == 1
+    assert sorted(map(repr, files.table().collect())) == expected
+
+
+def test_movie_reception_counts_every_readable_review(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    rows = reviews.movie_reception_report(spark, data_dir).collect()
+    log = spark.read.parquet(os.path.join(data_dir, "review_files.parquet"))
+    files = in_class_folder(current_versions(log)).where("body IS NOT NULL")
+    assert {r.movie_id: r.n_reviews for r in rows} == {r.movie_id: r["count"] for r in files.groupBy("movie_id").count().collect()}
+    train = reviews.naive_bayes_predictions(spark, data_dir).where("prediction = 1").count()
+    assert sum(r.n_positive for r in rows) >= train
+    assert all(r.positive_share == r.n_positive / r.n_reviews for r in rows)
