@@ -43,6 +43,7 @@ class Tokenizer:
     def __post_init__(self):
         self.sizes = np.array([len(t) for t in self.tokens], np.int64)
         self.spaced = np.array([t.startswith(b" ") for t in self.tokens])
+        self.table = pa.array(self.tokens, pa.large_binary())
 
 
 def byte_level(tokenizer_json: str) -> Tokenizer:
@@ -84,6 +85,24 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def _joined(table: pa.Array, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the given entries in a row, and the offsets of the entries."""
+    taken = table.take(pa.array(places))
+    _, offsets, data = taken.buffers()
+    return np.frombuffer(data or b"", np.uint8), np.frombuffer(offsets, np.int64)[: len(places) + 1] if len(places) else np.zeros(1, np.int64)
+
+
+def _spelled(tokenizer: Tokenizer, ids: np.ndarray, ends: np.ndarray, whole: list[bytes]) -> np.ndarray:
+    """Which pieces have tokens that give back their bytes."""
+    sizes = np.fromiter(map(len, whole), np.int64, len(whole))
+    right = np.diff(np.append(0, np.cumsum(tokenizer.sizes[ids]))[ends]) == sizes
+    own = np.frombuffer(b"".join(whole), np.uint8)[np.repeat(right, sizes)]
+    found, offsets = _joined(tokenizer.table, ids[np.repeat(right, np.diff(ends))])
+    wrong = np.flatnonzero(found[: offsets[-1]] != own)
+    right[np.flatnonzero(right)[np.searchsorted(np.cumsum(sizes[right]), wrong, "right")]] = False
+    return right
+
+
 class PairEncoder:
     """Encodes texts with two tokenizers, piece by piece.
 
@@ -105,9 +124,11 @@ class PairEncoder:
         right = np.ones(len(new), bool)
         for k, tokenizer in enumerate(self.tokenizers):
             found = tokenizer.encode(new)
-            right &= [b"".join(map(tokenizer.tokens.__getitem__, ids)) == w for ids, w in zip(found, whole, strict=True)]
-            self.ends[k] = np.append(self.ends[k], self.ends[k][-1] + np.cumsum([len(x) for x in found]))
-            self.ids[k] = np.append(self.ids[k], np.fromiter(chain.from_iterable(found), np.int32))
+            ends = np.append(0, np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
+            ids = np.fromiter(chain.from_iterable(found), np.int32, ends[-1])
+            right &= _spelled(tokenizer, ids, ends, whole)
+            self.ends[k] = np.append(self.ends[k], self.ends[k][-1] + ends[1:])
+            self.ids[k] = np.append(self.ids[k], ids)
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
         self.held += sum(map(len, whole)) + 150 * len(new)
         self.right = np.append(self.right, right)
@@ -143,26 +164,33 @@ class PairEncoder:
 @dataclass
 class Aligned:
     """Windows of a batch: the text of each, how many groups of tokens it has,
-    its groups as text, and the pairs of ids that it links."""
+    the codes that spell its groups, and the pairs of ids that it links."""
 
     text: np.ndarray
     groups: np.ndarray
-    names: pa.Array
+    codes: np.ndarray
+    code_ends: np.ndarray
     links: np.ndarray
     link_ends: np.ndarray
 
 
 class Aligner:
-    """Aligns token ids window by window and remembers windows by their ids."""
+    """Aligns token ids window by window and remembers windows by their ids.
+
+    A code stands for an id and the sign after it, so groups are written by
+    looking up codes in ``signed``."""
 
     def __init__(self, first: Tokenizer, second: Tokenizer):
         self.first, self.second = first, second
+        most = max(len(first.tokens), len(second.tokens))
+        self.signed = pa.array([f"{i}{sign}" for i in range(most) for sign in ",|;"], pa.large_string())
         self.clear()
 
     def clear(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.held, self.names = 0, []
-        self.groups, self.links, self.ends = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(1, np.int64)
+        self.held, self.groups = 0, np.zeros(0, np.int64)
+        self.codes, self.code_ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.links, self.ends = np.zeros(0, np.int64), np.zeros(1, np.int64)
 
     def align(self, a: np.ndarray, a_offsets: np.ndarray, b: np.ndarray, b_offsets: np.ndarray) -> Aligned:
         a_ends, b_ends = np.cumsum(self.first.sizes[a]), np.cumsum(self.second.sizes[b])
@@ -188,18 +216,19 @@ class Aligner:
         new = [w for w in distinct if w not in self.known]
         if new:
             self._learn(new)
-        known = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
-        place = windows.indices.to_numpy()
-        entry, sizes = known[place], np.diff(self.ends)[known[place]]
-        names = pa.array([self.names[k] for k in known], pa.large_string()).take(pa.array(place))
+        entry = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[windows.indices.to_numpy()]
         text = np.searchsorted(a_offsets, a_cuts[:-1], "right") - 1
-        return Aligned(text, self.groups[entry], names, self.links[_ranges(self.ends[entry], sizes)], np.append(0, np.cumsum(sizes)))
+        parts = []
+        for values, bounds in ((self.codes, self.code_ends), (self.links, self.ends)):
+            sizes = bounds[entry + 1] - bounds[entry]
+            parts += [values[_ranges(bounds[entry], sizes)], np.append(0, np.cumsum(sizes))]
+        return Aligned(text, self.groups[entry], *parts)
 
     def _learn(self, new: list[bytes]) -> None:
-        ids = [np.frombuffer(w, np.int32) for w in new]
-        n_a = np.array([w[0] for w in ids])
-        a = np.concatenate([w[1 : n + 1] for w, n in zip(ids, n_a, strict=True)])
-        b = np.concatenate([w[n + 1 :] for w, n in zip(ids, n_a, strict=True)])
+        sizes = np.fromiter(map(len, new), np.int64, len(new)) // 4
+        ids, starts = np.frombuffer(b"".join(new), np.int32), np.cumsum(sizes) - sizes
+        n_a = ids[starts].astype(np.int64)
+        a, b = ids[_ranges(starts + 1, n_a)], ids[_ranges(starts + 1 + n_a, sizes - 1 - n_a)]
         a_ends, b_ends = np.cumsum(self.first.sizes[a]), np.cumsum(self.second.sizes[b])
         # Between two neighbouring ends of any tokens, one token of each side covers the text.
         ends = np.union1d(a_ends, b_ends)
@@ -208,14 +237,16 @@ class Aligner:
         window = np.searchsorted(np.cumsum(n_a), i, "right")
         last = np.cumsum(np.bincount(window, minlength=len(new)))
         groups = np.bincount(window[shared], minlength=len(new))
-        a_names, b_names = a.astype(str), b.astype(str)
+        # Each group is written as its first ids, then its second ones.
         a_cuts, b_cuts = np.append(0, i[shared] + 1), np.append(0, j[shared] + 1)
-        parts = [
-            f"{','.join(a_names[p:q])}|{','.join(b_names[r:s])}"
-            for p, q, r, s in zip(a_cuts[:-1], a_cuts[1:], b_cuts[:-1], b_cuts[1:], strict=True)
-        ]
-        bounds = np.append(0, np.cumsum(groups))
-        self.names += [parts[p] if q - p == 1 else ";".join(parts[p:q]) for p, q in zip(bounds[:-1], bounds[1:], strict=True)]
+        a_places = np.arange(len(a)) + np.repeat(b_cuts[:-1], np.diff(a_cuts))
+        b_places = np.arange(len(b)) + np.repeat(a_cuts[1:], np.diff(b_cuts))
+        codes = np.zeros(len(a) + len(b), np.int32)
+        codes[a_places], codes[b_places] = 3 * a, 3 * b
+        codes[a_places[a_cuts[1:] - 1]] += 1
+        codes[b_places[b_cuts[1:] - 1]] += 2
+        self.codes = np.append(self.codes, codes)
+        self.code_ends = np.append(self.code_ends, self.code_ends[-1] + np.cumsum(sizes - 1))
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
         self.held += 3 * sum(map(len, new)) + 200 * len(new)
         self.groups = np.append(self.groups, groups)
@@ -244,7 +275,8 @@ def _align_texts(tokenizer_json, model):
             found = aligner.align(a, a_offsets, b, b_offsets)
             bounds = np.searchsorted(found.text, np.arange(n + 1))
             link_bounds = found.link_ends[bounds]
-            names = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(bounds), found.names), pa.scalar(";", pa.large_string())).to_pylist()
+            names, name_ends = _joined(aligner.signed, found.codes)
+            name_bounds = name_ends[found.code_ends[bounds]].tolist()
             pairs, times = [], []
             for first, last in zip(link_bounds[:-1], link_bounds[1:], strict=True):
                 pair, count = np.unique(found.links[first:last], return_counts=True)
@@ -253,7 +285,7 @@ def _align_texts(tokenizer_json, model):
             groups = np.append(0, np.cumsum(found.groups))
             columns = [
                 row + np.arange(n), batch.column("doc_id"), np.diff(a_offsets), np.diff(b_offsets), np.diff(groups[bounds]), np.diff(link_bounds),
-                [hashlib.sha256(x.encode()).hexdigest() if x else "" for x in names], pairs, times,
+                [hashlib.sha256(names[p : q - 1]).hexdigest() if p < q else "" for p, q in zip(name_bounds[:-1], name_bounds[1:], strict=True)], pairs, times,
             ]
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], [c.split()[0] for c in _ALIGNED.split(", ")])
             row += n
