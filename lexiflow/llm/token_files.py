@@ -41,6 +41,11 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer_json), most
+        # A byte-level vocabulary writes each byte as one character.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.sizes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.sizes[i] = len(token)
         self.clear()
 
     def clear(self) -> None:
@@ -48,6 +53,22 @@ class PieceEncoder:
         self.held = 0
         self.ids, self.ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
 
+    def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _in_rows(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces that start with a space and end with none, and how
+        many each has. A row of them is cheaper to encode than each alone; the
+        bytes of the tokens tell where a piece ends."""
+        ids, _ = self._each(["".join(pieces[i : i + 64]) for i in range(0, len(pieces), 64)])
+        token_ends = np.cumsum(self.sizes[ids])
+        piece_ends = np.cumsum([len(p.encode()) for p in pieces], dtype=np.int64)
+        last = np.searchsorted(token_ends, piece_ends)
+        if len(pieces) and (last[-1] != len(ids) - 1 or not np.array_equal(token_ends[last], piece_ends)):
+            return self._each(pieces)  # a token without a size of its own, such as one for unknown bytes
+        return ids, np.diff(last, prepend=-1)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts, and the n + 1 offsets of the texts in them."""
         data, offsets = text_bytes(texts)
@@ -62,10 +83,13 @@ class PieceEncoder:
             self.clear()
         new = [p for p in distinct if p not in self.known]
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            rows = [p for p in new if p[0] == " " and not p[-1].isspace()]
+            single = [p for p in new if p[0] != " " or p[-1].isspace()]
+            new = rows + single
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            self.ends.append(self.ends[-1][-1] + np.cumsum([len(x) for x in found]))
-            self.ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+            ids, sizes = zip(self._in_rows(rows), self._each(single), strict=True)
+            self.ends.append(self.ends[-1][-1] + np.cumsum(np.concatenate(sizes)))
+            self.ids += ids
             self.held += sum(map(len, new)) + 150 * len(new)
         self.ids, self.ends = [np.concatenate(self.ids)], [np.concatenate(self.ends)]
         entry = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
