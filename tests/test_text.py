@@ -60,3 +60,10 @@ def test_utc_day_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after == [dt.date(2026, 3, 1), dt.date(2026, 3, 2)]
+
+
+def test_ngrams_compute_the_tokens_once(spark):
+    # Every evaluation of these tokens gives other words, so pairs only link up if there was one.
+    tokens = F.transform(F.sequence(F.lit(1), F.lit(6)), lambda i: F.concat(F.uuid(), i.cast("string")))
+    pairs = [p.split(" ") for p in spark.range(1).select(word_ngrams(tokens).alias("x")).first().x]
+    assert len(pairs) == 5 and all(a[1] == b[0] for a, b in zip(pairs[:-1], pairs[1:], strict=True))
