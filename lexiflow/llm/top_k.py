@@ -10,6 +10,7 @@ blocks of vectors, so lists fit into memory at any table size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from lexiflow.llm.storage import numbered, stored
 from lexiflow.session import read_table, ship_package
 
 DEPTHS = (0.25, 0.5)
+SHELF_BLOCKS = 16
 
 
 def aggregate(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,10 +105,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, query_rows: int =
     blocks = numbered(vectors.where(usable).select("vec_id", "vector").mapInArrow(_pack(width, vector_rows), packed), name="block")
     asked = stored(queries.where(usable).select("vec_id", "vector").mapInArrow(_pack(width, query_rows), packed), "queries")
     blocks = stored(blocks, "vectors")
-    # Each block of queries is sent to every block of vectors.
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(0, blocks.count() - 1)).cast("long")))
-    sent = asked.select(F.col("ids").alias("query_ids"), F.col("matrix").alias("queries"), every.alias("block"))
-    found = blocks.repartition("block").join(sent, "block").select("query_ids", "queries", "ids", "matrix")
+    # Blocks of vectors share shelves, and each shelf gets all queries once. Both
+    # sides are shuffled: a copy for every task would pass through the driver.
+    n, tasks = blocks.count(), 4 * spark.sparkContext.defaultParallelism
+    shelves = max(1, math.ceil(n / SHELF_BLOCKS), min(n, tasks))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shelves - 1).cast("long")))
+    sent = asked.select(F.col("ids").alias("query_ids"), F.col("matrix").alias("queries"), every.alias("shelf"))
+    placed = blocks.select("ids", "matrix", (F.col("block") % shelves).alias("shelf"))
+    found = sent.hint("merge").join(placed, "shelf").select("query_ids", "queries", "ids", "matrix")
     found = found.mapInArrow(_search(width, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

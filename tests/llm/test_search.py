@@ -32,6 +32,14 @@ def test_small_blocks_and_few_vectors(spark):
     assert top_k(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_vectors_never_pass_through_the_driver(spark):
+    rows = [(i, [i % 7 - 3, i % 5]) for i in range(200)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = top_k(table, table, 3, 20, 2)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, top_k(table, table, 3).collect()))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_common_subsequence_matches_the_table_method():
     rng = random.Random(6)
     for _ in range(100):
