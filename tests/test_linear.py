@@ -121,3 +121,17 @@ def test_word2vec_logistic_experiment_counts_and_baseline(spark, data_root):
     major = min(set(train), key=lambda lab: (-train.count(lab), lab))
     assert r.majority_accuracy == pytest.approx(sum(lab == major for lab in test) / len(test))
     assert 0 <= r.accuracy <= 1
+
+
+def test_frequent_and_rare_words_share_one_average(spark):
+    # Made-up token rows: a row number that repeats, rare words, no words at all.
+    rows = [(1, ["a", "b", "a", "c"]), (1, ["a", "d", "zzz", "zzz"]), (None, ["b"]), (3, []), (4, ["a"] * 40000 + ["d"])]
+    tokens = spark.createDataFrame(rows, "line_id bigint, tokens array<string>")
+    model = linear.fit_word2vec(tokens.where("line_id = 1 or line_id is null"), vector_size=8, min_count=0)
+    key = lambda r: (r.tokens, r.line_id is None)
+    whole = sorted(linear.document_vectors(model, tokens).collect(), key=key)
+    for held in (1, 3):
+        parts = sorted(linear.document_vectors(model, tokens, max_broadcast_words=held).collect(), key=key)
+        assert [r.line_id for r in parts] == [r.line_id for r in whole]
+        for got, expected in zip(parts, whole, strict=True):
+            assert got.vector == pytest.approx(expected.vector, abs=1e-6)
