@@ -12,7 +12,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +34,11 @@ class PieceEncoder:
     """Encodes texts piece by piece with a byte-level BPE tokenizer.
 
     Such a tokenizer never joins what precedes a run of white space with the
-    run, so a text can be cut before each run. Pieces repeat a lot; each
-    distinct one is encoded once and remembered, in about ``most`` bytes."""
+    run, so a text can be cut before each run. Pieces repeat a lot; those that
+    return in a later batch are remembered, in about ``most`` bytes. The many
+    that occur once take one bit of ``seen`` at most."""
 
-    def __init__(self, tokenizer_json: str, most: int = 1 << 27):
+    def __init__(self, tokenizer_json: str, most: int = 1 << 26):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer_json), most
@@ -51,11 +52,14 @@ class PieceEncoder:
     def clear(self) -> None:
         self.known: dict[str, int] = {}
         self.held = 0
-        self.ids, self.ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        self.ids, self.sizes_known = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.seen = np.zeros(1 << 23, bool)
 
     def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+        found = []
+        for i in range(0, len(texts), 256):  # an encoding takes far more room than its ids
+            found += [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts[i : i + 256], add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, np.int32), *found]), np.fromiter(map(len, found), np.int64, len(found))
 
     def _in_rows(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of pieces that start with a space and end with none, and how
@@ -78,27 +82,35 @@ class PieceEncoder:
         pieces = pa.Array.from_buffers(
             pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data))]
         ).dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
         if self.held > self.most:
             self.clear()
-        new = [p for p in distinct if p not in self.known]
-        if new:
-            rows = [p for p in new if p[0] == " " and not p[-1].isspace()]
-            single = [p for p in new if p[0] != " " or p[-1].isspace()]
-            new = rows + single
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            ids, sizes = zip(self._in_rows(rows), self._each(single), strict=True)
-            self.ends.append(self.ends[-1][-1] + np.cumsum(np.concatenate(sizes)))
-            self.ids += ids
-            self.held += sum(map(len, new)) + 150 * len(new)
-        self.ids, self.ends = [np.concatenate(self.ids)], [np.concatenate(self.ends)]
-        entry = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        entry = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(entry < 0)
+        in_row = np.fromiter((p[0] == " " and not p[-1].isspace() for p in distinct[new]), bool, len(new))
+        new = np.concatenate([new[in_row], new[~in_row]])
+        rows, single = np.split(distinct[new], [in_row.sum()])
+        ids, sizes = zip(self._in_rows(rows.tolist()), self._each(single.tolist()), strict=True)
+        entry[new] = len(self.known) + np.arange(len(new))
+        all_ids, all_sizes = np.concatenate([self.ids, *ids]), np.concatenate([self.sizes_known, *sizes])
+        self._remember(distinct[new], np.concatenate(ids), np.concatenate(sizes))
         entry = entry[pieces.indices.to_numpy()]
-        starts, sizes = self.ends[0][entry], self.ends[0][entry + 1] - self.ends[0][entry]
+        starts, sizes = (np.cumsum(all_sizes) - all_sizes)[entry], all_sizes[entry]
         total = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[0][np.repeat(starts - total[:-1], sizes) + np.arange(total[-1])]
+        ids = all_ids[np.repeat(starts - total[:-1], sizes) + np.arange(total[-1])]
         return ids, total[np.searchsorted(cuts, offsets)]
 
+    def _remember(self, pieces: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Keep the ids of those pieces that an earlier batch had as well."""
+        place = np.fromiter(map(hash, pieces), np.int64, len(pieces)) & (len(self.seen) - 1)
+        again = self.seen[place]
+        self.seen[place] = True
+        kept = pieces[again].tolist()
+        self.known.update(zip(kept, range(len(self.known), len(self.known) + len(kept)), strict=True))
+        self.ids = np.concatenate([self.ids, ids[np.repeat(again, sizes)]])
+        self.sizes_known = np.concatenate([self.sizes_known, sizes[again]])
+        self.held += sum(map(len, kept)) + 200 * len(kept)
+
 
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Ends of texts and starts of white space after other characters."""
@@ -140,6 +152,7 @@ def _unpack(packed: pa.Array) -> list[np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    piece_encoder.cache_clear()  # the worker may have encoded texts before
     total = np.zeros(0, np.int64)
     for batch in batches:
         for first in range(0, batch.num_rows, 1000):
@@ -156,6 +169,7 @@ _BLOCKS = "part int, block int, start long, doc_ids array<long>, sizes array<lon
 
 def _encode_blocks(shares, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece_encoder.cache_clear()
         table = Frequencies(shares.value, bits)
         part, block, start = TaskContext.get().partitionId(), 0, 0
         names, ids, held = [], [], 0

@@ -5,11 +5,12 @@ import string
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lexiflow.llm.range_coder import CHECKPOINT_ROWS, LANES, Frequencies, decode, encode
 from lexiflow.llm.secret_scan import find_spans, novelty, scan_secrets
-from lexiflow.llm.token_files import default_tokenizer, read_checksums, read_tokens, write_tokens
+from lexiflow.llm.token_files import PieceEncoder, default_tokenizer, read_checksums, read_tokens, write_tokens
 
 DOCS = "doc_id long, text string, ids string, spans string"
 # All keys below are made up for the test.
@@ -95,3 +96,15 @@ def test_files_hold_the_ids_of_whole_texts(spark, scratch_dir):
 def test_no_documents_give_empty_files(spark, scratch_dir):
     folder = write_tokens(spark.createDataFrame([], DOCS), f"{scratch_dir}/tokens")
     assert read_tokens(spark, folder).count() == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_only_returning_pieces_are_remembered():
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        encoder = PieceEncoder(file.read())
+    for first in range(0, 5000, 1000):
+        texts = [f"common word{i} \n also  " for i in range(first, first + 1000)]
+        ids, ends = encoder.encode(pa.array(texts))
+        expected = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:], strict=True)] == expected
+    assert {"common", " \n also"} <= set(encoder.known) and len(encoder.known) < 100
