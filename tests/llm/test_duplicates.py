@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from lexiflow.llm import graph
 from lexiflow.llm.line_dedup import repeated_lines, without_repeated_lines
 from lexiflow.llm.near_duplicates import near_duplicates, without_near_duplicates
 
@@ -92,3 +93,21 @@ def test_removed_lines_match_brute_force(spark):
 
 def test_tables_without_lines_have_no_repeats(spark):
     assert repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_long_chains_are_merged_with_few_written_rows(spark, monkeypatch):
+    written, write = [], graph.stored
+
+    def counted(df, purpose):
+        written.append(write(df, purpose))
+        return written[-1]
+
+    monkeypatch.setattr(graph, "stored", counted)
+    chain = [(i, i + 1) for i in range(-1000, 1000)]
+    star = [(5000 + i, 9000) for i in range(500)]
+    links = spark.createDataFrame([*chain, *star, (7, 7), (20000, 20000)], "a long, b long")
+    found = {r["node"]: r["component"] for r in graph.connected_components(links).collect()}
+    expected = {i: -1000 for i in range(-1000, 1001)} | {i: 5000 for i in [*range(5000, 5500), 9000]}
+    assert found == expected
+    assert sum(table.count() for table in written) < 8 * len(expected)
+    assert graph.connected_components(links.limit(0)).count() == 0
