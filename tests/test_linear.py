@@ -135,3 +135,13 @@ def test_frequent_and_rare_words_share_one_average(spark):
         assert [r.line_id for r in parts] == [r.line_id for r in whole]
         for got, expected in zip(parts, whole, strict=True):
             assert got.vector == pytest.approx(expected.vector, abs=1e-6)
+
+
+def test_large_vocabularies_are_averaged_without_a_shuffle(spark):
+    # 110,000 made-up words, each used once.
+    words = F.transform(F.sequence(F.lit(0), F.lit(999)), lambda i: F.concat_ws("-", "id", i))
+    tokens = spark.range(110).select(words.alias("tokens"))
+    model = linear.fit_word2vec(tokens, vector_size=2, num_partitions=2)
+    averaged = linear.document_vectors(model, tokens)
+    assert "Exchange" not in averaged._jdf.queryExecution().toString()
+    assert averaged.where(F.size("vector") == 2).count() == 110
