@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from lexiflow import session
 
@@ -22,3 +23,18 @@ def test_fresh_folders_are_new_and_owned(spark):
     b = session.fresh_folder(spark, "x")
     assert a != b and a.startswith(session.checkpoint_root(spark))
     assert session.claim_output(spark, a) == "overwrite"
+
+
+def test_rows_of_one_row_group_are_spread_over_tasks(spark, scratch_dir):
+    path = f"{scratch_dir}/one"
+    spark.range(20000).coalesce(1).write.parquet(path)
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "2k")  # cuts the file into many splits, all but one without rows
+    try:
+        table = spark.read.parquet(path)
+        assert table.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        sizes = session.spread(table, "id").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(sizes) >= spark.sparkContext.defaultParallelism and sum(r["count"] for r in sizes) == 20000
