@@ -145,3 +145,15 @@ def test_large_vocabularies_are_averaged_without_a_shuffle(spark):
     averaged = linear.document_vectors(model, tokens)
     assert "Exchange" not in averaged._jdf.queryExecution().toString()
     assert averaged.where(F.size("vector") == 2).count() == 110
+
+
+def test_logistic_model_averages_train_lines_only(spark, scratch_dir, monkeypatch):
+    # Made-up prepared lines.
+    lines = [(i, "a.csv", i, f'"{("good fine", "bad poor")[i % 2]} film",{1 - i % 2}') for i in range(60)]
+    spark.createDataFrame(lines, "line_id bigint, file_name string, line_no int, line string").write.parquet(f"{scratch_dir}/csv_lines.parquet")
+    fit, seen = linear.fit_logistic, []
+    monkeypatch.setattr(linear, "fit_logistic", lambda train: seen.append(train) or fit(train))
+    assert prepared.logistic_regression_model(spark, scratch_dir).count() == 101
+    stored = spark.read.parquet(*seen[0].inputFiles())
+    n_train = prepared.word2vec_feature_sets(spark, scratch_dir).where("split = 'train'").count()
+    assert stored.count() == n_train < 60 and "vector" not in stored.columns
