@@ -20,10 +20,7 @@ from lexiflow.sources.review_tree import in_class_folder
 
 def review_features(spark: SparkSession, data_dir: str, root: str = "train", width: int = NARROW_WIDTH) -> FeatureSet:
     docs = corpus.cleaned(spark, data_dir, root).select("doc_id", "comments", "label")
-    fs = tfidf(docs, whitespace_tokens(F.col("comments")), width, key="doc_id")
-    fs.documents = fs.documents.drop("comments")
-    fs.features = fs.features.drop("comments")
-    return fs
+    return tfidf(docs, whitespace_tokens(F.col("comments")), width, key="doc_id")
 
 
 def review_tfidf_features(spark: SparkSession, data_dir: str, root: str = "train", width: int = NARROW_WIDTH) -> DataFrame:
@@ -40,8 +37,6 @@ def review_tree_to_accuracy(spark: SparkSession, data_dir: str, root: str = "tra
         "doc_id", "comments", "label", train_test(F.col("doc_id"), train_share).alias("split")
     )
     fs = tfidf(docs, whitespace_tokens(F.col("comments")), width, key="doc_id")
-    fs.documents = fs.documents.drop("comments")
-    fs.features = fs.features.drop("comments")
     return evaluate_split(fs)
 
 
@@ -51,7 +46,6 @@ def _predicted(spark: SparkSession, data_dir: str, reviews: DataFrame, width: in
     prepared lines' IDF; buckets no prepared line holds get ``ln(N + 1)``."""
     lines = valid_lines(spark, data_dir).select("line_id", "comments", "label")
     train = tfidf(lines, whitespace_tokens(F.col("comments")), width)
-    train.documents = train.documents.drop("comments")
     model = nb.fit(train.documents, train.features, width)
     n_lines = lines.agg(F.count(F.lit(1)).alias("_n"))
     review_tf = hashed_term_frequency(reviews, whitespace_tokens(F.col("comments")), width, ["doc_id"])

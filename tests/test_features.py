@@ -106,6 +106,20 @@ def test_idf_fitted_on_train_rows_only(spark):
         assert w == pytest.approx(tf[(line, b)] * expected_idf)
 
 
+def test_text_is_read_once_for_documents_and_features(spark, scratch_dir):
+    from lexiflow.plans.prepared import bigram_features, normalised_features
+
+    rows = [(1, "a b a b", 1.0), (2, "a", 0.0), (3, " ", 0.0), (4, None, 0.0)]
+    spark.createDataFrame(rows, "line_id bigint, comments string, label double").write.parquet(f"{scratch_dir}/lines")
+    docs = spark.read.parquet(f"{scratch_dir}/lines")
+    for build, expected in ((bigram_features, {1: 3}), (normalised_features, {1: 4, 2: 1})):
+        fs = build(docs, F.col("comments"))
+        assert set(fs.documents.inputFiles()) == set(fs.features.inputFiles())
+        assert not set(fs.documents.inputFiles()) & set(docs.inputFiles())
+        assert sorted(r.line_id for r in fs.documents.collect()) == [1, 2, 3, 4]
+        assert {r.line_id: r.n for r in fs.features.groupBy("line_id").agg(F.sum("tf").alias("n")).collect()} == expected
+
+
 def test_read_stop_list(spark, scratch_dir):
     import os
 
